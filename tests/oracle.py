@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -32,12 +34,16 @@ def _norm_value(v, digits):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x, digits)) for k, x in v.items()))
+        return tuple(_norm_value(x, digits) for x in v.values())
     try:
         if pd.isna(v):
             return None
