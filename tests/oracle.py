@@ -67,8 +67,12 @@ def spark_rows(df, digits=4):
 
 
 def duck_rows(root, sql, columns, digits=4):
-    pdf = duck(root).execute(sql).df()
-    return rows_of(pdf, columns, digits)
+    cur = duck(root).execute(sql)
+    names = [d[0] for d in cur.description]
+    recs = cur.fetchall()
+    idx = [names.index(c) for c in columns]
+    out = [tuple(_norm_value(rec[i], digits) for i in idx) for rec in recs]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def assert_same(df, root, sql, digits=4):

@@ -24,7 +24,7 @@ def file_ext(path) -> Column:
 def activity_key(path) -> Column:
     """The first run of nine or more digits in the base name, as bigint; null if none."""
     digits = F.regexp_extract(base_name(path), r"([0-9]{9,})", 1)
-    return F.when(digits != "", digits.cast("decimal(38,0)")).cast("bigint")
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def floor_seconds(ts) -> Column:
