@@ -44,6 +44,8 @@ def _norm_value(v, digits):
         return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(_norm_value(x, digits) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm_value(x, digits) for x in v)
     try:
         if pd.isna(v):
             return None
@@ -62,8 +64,8 @@ def rows_of(pdf: pd.DataFrame, columns, digits=4):
 
 
 def spark_rows(df, digits=4):
-    pdf = df.toPandas()
-    return rows_of(pdf, df.columns, digits)
+    out = [tuple(_norm_value(v, digits) for v in row) for row in df.collect()]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def duck_rows(root, sql, columns, digits=4):
