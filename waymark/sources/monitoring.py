@@ -1,0 +1,66 @@
+"""Wellness tables read out of many per-device SQLite database files.
+
+The database files are blobs in the ``binaryFile`` layout (``path, content``).
+Each Python task opens its blobs in memory (``sqlite3`` ``deserialize``, no
+temporary file), reads one table and returns its rows with the timestamp
+column normalised to a UTC instant. Database files are independent, so the
+work spreads over as many tasks as there are partitions of blobs.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def _read_table(content: bytes, table: str, columns: list[str], ts: str) -> pd.DataFrame:
+    import sqlite3
+
+    con = sqlite3.connect(":memory:")
+    try:
+        con.deserialize(content)
+        present = {r[1] for r in con.execute(f'PRAGMA table_info("{table}")')}
+        if not present:
+            return pd.DataFrame(columns=columns)
+        cols = ", ".join(f'"{c}"' if c in present else f'NULL AS "{c}"' for c in columns)
+        pdf = pd.read_sql_query(f'SELECT {cols} FROM "{table}"', con)
+    finally:
+        con.close()
+    if ts in pdf.columns:
+        raw = pdf[ts]
+        if pd.api.types.is_numeric_dtype(raw):
+            # Numbers are epoch seconds.
+            pdf[ts] = pd.to_datetime(raw, unit="s", utc=True, errors="coerce")
+        else:
+            # Text instants without an offset are UTC.
+            pdf[ts] = pd.to_datetime(raw, utc=True, errors="coerce", format="mixed")
+    return pdf
+
+
+def read_monitoring(blobs: DataFrame, table: str, schema: str | StructType, ts: str = "timestamp") -> DataFrame:
+    """Rows of ``table`` from every database blob, with ``file`` (the database path) first."""
+    from waymark.sources.landing import ship_package
+
+    ship_package(blobs.sparkSession)
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    columns = [f.name for f in struct.fields]
+    out_schema = StructType.fromDDL("file string").fields + struct.fields
+
+    import sqlite3
+
+    def decode(batches):
+        for pdf in batches:
+            frames = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    part = _read_table(bytes(content), table, columns, ts)
+                except sqlite3.DatabaseError:
+                    # Not a readable database file: it contributes no rows.
+                    continue
+                part.insert(0, "file", path)
+                frames.append(part)
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    return blobs.select("path", "content").mapInPandas(decode, StructType(out_schema))
