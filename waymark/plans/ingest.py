@@ -19,7 +19,7 @@ from waymark.operators.numbering import number_rows
 from waymark.operators.tracks import mask_sentinels, step_kinematics
 from waymark.params import AS_OF
 from waymark.plans import sources
-from waymark.session import prepare
+from waymark.session import prepare, stage
 from waymark.sinks import store as sink
 from waymark.sources import landing as landing_src
 from waymark.sources.store import FAILED, FILES, Store, table_path
@@ -111,6 +111,7 @@ def normalised_samples(uploads: DataFrame) -> DataFrame:
     """Parsed, normalised samples of the uploads: widened fields, tidy labels, sentinel fixes masked."""
     rows = sources.parsed_uploads(uploads)
     kept, _ = normalize.drop_untimed_files(rows)
+    kept = stage(uploads.sparkSession, kept, "parsed")
     names = normalize.normalize_names(kept.select(F.explode(F.map_keys("extras")).alias("name")))
     wide = normalize.widen_extras(kept, names, normalize.infer_numeric(kept))
     wide, _ = normalize.prune_columns(wide)
@@ -123,19 +124,19 @@ def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of:
     st = Store(prepare(spark), store)
     before_files = st.files
     # The totals are taken before anything is written, since the writes replace files they were read from.
-    before = sink.stage(spark, store_totals(sink.read_points(spark, store).drop("year"), before_files), "before")
+    before = stage(spark, store_totals(sink.read_points(spark, store).drop("year"), before_files), "before")
     manifest = catalog.scan_manifest(uploads.select("path", "modificationTime", "length"))
     cands = catalog.batch_candidates(manifest, before_files, st.failed)
     batch = catalog.select_batch(cands, newest, sample, seed).select("file")
-    cands = sink.stage(spark, cands.join(batch, "file", "left_semi"), "batch")
+    cands = stage(spark, cands.join(batch, "file", "left_semi"), "batch")
     if cands.limit(1).count() == 0:
         return ingest_delta(before, before)
     batch_uploads = uploads.join(cands.select(F.col("file").alias("path")), "path", "left_semi")
 
-    samples = sink.stage(spark, normalised_samples(batch_uploads), "samples")
+    samples = stage(spark, normalised_samples(batch_uploads), "samples")
     unpacked = landing_src.unpack_archives(batch_uploads)
     with_samples = cands.join(samples.select("file").distinct(), "file", "left_semi")
-    new_files = sink.stage(spark, register(with_samples, unpacked, before_files, as_of), "new-files")
+    new_files = stage(spark, register(with_samples, unpacked, before_files, as_of), "new-files")
 
     pts = samples.join(new_files.select("fid", "file", "filetype"), "file").drop("file", "seq")
     # A batch without any fix has its coordinate columns pruned; the derived columns still need them.

@@ -14,7 +14,7 @@ from waymark.functions.paths import floor_seconds
 from waymark.operators import asof
 from waymark.operators.duplicates import superseded_files
 from waymark.params import AS_OF
-from waymark.session import prepare
+from waymark.session import prepare, stage
 from waymark.sinks import store as sink
 from waymark.sources.store import FILES, HISTORY_DATASET, Store, table_path
 
@@ -42,7 +42,7 @@ def purge_stale_files(spark: SparkSession, root: str, store: str | None = None)
     stale = stale_files(st.files, st.landing.select("path", "modificationTime"), st.drop_list)
     if store is None:
         return stale
-    staged = sink.stage(spark, stale, "stale")
+    staged = stage(spark, stale, "stale")
     sink.delete_fids(spark, store, staged.select("fid"))
     return staged
 
@@ -59,7 +59,7 @@ def delete_files(spark: SparkSession, store: str, fids: DataFrame | None = None)
     st = Store(prepare(spark), store)
     if fids is None:
         fids = st.files.join(st.drop_list.select("file").distinct(), "file", "left_semi").select("fid")
-    sink.delete_fids(spark, store, sink.stage(spark, fids.select("fid"), "fids"))
+    sink.delete_fids(spark, store, stage(spark, fids.select("fid"), "fids"))
     return year_summary(sink.read_points(spark, store))
 
 
@@ -72,7 +72,7 @@ def upsert_year_partitions(spark: SparkSession, store: str, history_root: str |
     st = Store(prepare(spark), history_root or store)
     points_store = Store(spark, store)
     new_rows = asof.import_history(st.history, sink.read_points(spark, store).drop("year"), points_store.files)
-    sink.upsert_years(spark, store, sink.stage(spark, new_rows, "history-rows"))
+    sink.upsert_years(spark, store, stage(spark, new_rows, "history-rows"))
     return year_summary(sink.read_points(spark, store))
 
 
@@ -85,9 +85,9 @@ def import_location_history(spark: SparkSession, store: str, history: DataFrame,
     """
     files = spark.read.parquet(table_path(store, FILES))
     points = sink.read_points(spark, store).drop("year")
-    rows = sink.stage(spark, asof.import_history(history, points, files), "history")
+    rows = stage(spark, asof.import_history(history, points, files), "history")
     old = files.filter(F.col("dataset") == HISTORY_DATASET).select("fid")
-    sink.delete_fids(spark, store, sink.stage(spark, old, "old-history"))
+    sink.delete_fids(spark, store, stage(spark, old, "old-history"))
     sink.upsert_years(spark, store, rows)
     fid = rows.select("fid").limit(1)
     row = fid.select(
@@ -105,7 +105,7 @@ def append_with_schema_evolution(spark: SparkSession, store: str, batch: DataFra
     Shared columns are cast to their stored types; new columns read as null
     in older rows. Returns ``column, data_type, n_values`` of the table.
     """
-    table = sink.append_evolving(spark, sink.stage(spark, sink.with_year(batch), "append"),
+    table = sink.append_evolving(spark, stage(spark, sink.with_year(batch), "append"),
                                  table_path(store, "track_points"), ["year"])
     counts = table.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(table.columns)])
     items = [F.struct(F.lit(c).alias("column"), F.lit(t.simpleString()).alias("data_type"), F.col(f"c{i}").alias("n_values"))

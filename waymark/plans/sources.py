@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waymark.operators import normalize
 from waymark.operators.catalog import dataset_of
-from waymark.session import prepare
+from waymark.session import prepare, stage
 from waymark.sources import fit, landing, ride, xmltracks
 from waymark.sources.store import GC_ACTIVITIES, Store
 
@@ -25,9 +25,15 @@ def _landing(spark: SparkSession, root: str) -> DataFrame:
     return Store(prepare(spark), root).landing
 
 
-def ride_payloads(uploads: DataFrame) -> DataFrame:
+def ride_payloads(uploads: DataFrame, unpacked: DataFrame | None = None) -> DataFrame:
     """JSON payloads under a training-log activities path."""
-    return landing.payloads(uploads, "json").filter(dataset_of("file") == GC_ACTIVITIES)
+    return landing.payloads(uploads, "json", unpacked).filter(dataset_of("file") == GC_ACTIVITIES)
+
+
+def unpacked_once(uploads: DataFrame) -> DataFrame:
+    """The readable payloads of ``uploads``, unpacked in one pass and staged for the readers that share them."""
+    u = landing.unpack(uploads).filter((F.col("status") == "ok") & F.col("filetype").isin("gpx", "fit", "json"))
+    return stage(uploads.sparkSession, u, "payloads")
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -67,15 +73,17 @@ def ride_xdata(spark: SparkSession, root: str) -> DataFrame:
 
 def reader_rows(uploads: DataFrame) -> DataFrame:
     """GPX, FIT and ride JSON rows in one frame (readers as they are; side series not merged)."""
-    g = xmltracks.gpx_points(landing.payloads(uploads, "gpx"))
-    f = fit.fit_samples(landing.payloads(uploads, "fit"))
-    r = ride.ride_samples(ride_payloads(uploads))
+    u = unpacked_once(uploads)
+    g = xmltracks.gpx_points(landing.payloads(uploads, "gpx", u))
+    f = fit.fit_samples(landing.payloads(uploads, "fit", u))
+    r = ride.ride_samples(ride_payloads(uploads, u))
     return g.unionByName(f, allowMissingColumns=True).unionByName(r, allowMissingColumns=True)
 
 
 def parsed_uploads(uploads: DataFrame) -> DataFrame:
     """All samples of the uploads in the core layout, ride side series and overrides merged into ``extras``."""
-    payloads = ride_payloads(uploads)
+    u = unpacked_once(uploads)
+    payloads = ride_payloads(uploads, u)
     samples = ride.ride_samples(payloads)
     merged = ride.merge_xdata(samples, ride.ride_xdata(payloads))
     ovr = ride.ride_overrides(payloads).groupBy("file").agg(
@@ -84,8 +92,8 @@ def parsed_uploads(uploads: DataFrame) -> DataFrame:
     rides = merged.join(ovr, "file", "left").withColumn(
         "extras", F.map_concat("extras", F.coalesce("_o", F.create_map().cast("map<string,string>")))
     ).drop("_o")
-    g = xmltracks.gpx_points(landing.payloads(uploads, "gpx"))
-    f = fit.fit_samples(landing.payloads(uploads, "fit"))
+    g = xmltracks.gpx_points(landing.payloads(uploads, "gpx", u))
+    f = fit.fit_samples(landing.payloads(uploads, "fit", u))
     out = g.unionByName(f, allowMissingColumns=True).unionByName(rides, allowMissingColumns=True)
     return out.select(*[F.col(c) if c in out.columns else F.lit(None).alias(c) for c in CORE_COLUMNS])
 
@@ -119,6 +127,8 @@ def batch_table(uploads: DataFrame) -> DataFrame:
     """Reader rows of accepted files (untimed files removed) with extras widened to columns."""
     rows = reader_rows(uploads)
     kept, _ = normalize.drop_untimed_files(rows)
+    # Names, numeric inference, widening and pruning each read the parsed rows; parse them once.
+    kept = stage(uploads.sparkSession, kept, "parsed")
     names = normalize.normalize_names(kept.select(F.explode(F.map_keys("extras")).alias("name")))
     numeric = normalize.infer_numeric(kept)
     return normalize.widen_extras(kept.drop("seq"), names, numeric)
@@ -135,6 +145,7 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
     uploads = _landing(spark, root)
     rows = parsed_uploads(uploads)
     kept, _ = normalize.drop_untimed_files(rows)
+    kept = stage(spark, kept, "parsed")
     names = normalize.normalize_names(kept.select(F.explode(F.map_keys("extras")).alias("name")))
     wide = normalize.widen_extras(kept, names, normalize.infer_numeric(kept))
     pruned, _ = normalize.prune_columns(wide)

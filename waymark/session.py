@@ -59,3 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique path under the checkpoint root for an intermediate table."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table under the checkpoint folder and read it back.
+
+    Used where several later steps read one expensive intermediate (it is
+    computed once) and to cut lineage before a step replaces its own input.
+    """
+    path = scratch_path(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)

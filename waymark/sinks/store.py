@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark.session import scratch_path
+from waymark.session import stage
 from waymark.sources.store import FAILED, FILES, POINTS, table_path
 
 CODEC = "zstd"
@@ -47,13 +47,6 @@ def with_year(points: DataFrame) -> DataFrame:
     return points.withColumn("year", F.year("time"))
 
 
-def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new staging table under the checkpoint folder and read it back."""
-    path = scratch_path(spark, label)
-    df.write.option("compression", CODEC).parquet(path)
-    return spark.read.parquet(path)
-
-
 def init_store(spark: SparkSession, source_root: str, store: str) -> None:
     """First write of a store from flat tables: samples partitioned by year, files and ledger as they are."""
     src_points = spark.read.parquet(table_path(source_root, POINTS))

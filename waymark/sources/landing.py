@@ -128,7 +128,11 @@ def unpack_archives(landing: DataFrame) -> DataFrame:
     return unpack(landing).drop("payload")
 
 
-def payloads(landing: DataFrame, filetype: str) -> DataFrame:
-    """``file, payload`` of uploads that unpacked cleanly to the given inner type."""
-    u = unpack(landing)
+def payloads(landing: DataFrame, filetype: str, unpacked: DataFrame | None = None) -> DataFrame:
+    """``file, payload`` of uploads that unpacked cleanly to the given inner type.
+
+    Pass ``unpacked`` (the result of ``unpack``, typically staged) when
+    several readers share one unpacking pass.
+    """
+    u = unpack(landing) if unpacked is None else unpacked
     return u.filter((F.col("status") == "ok") & (F.col("filetype") == filetype)).select("file", "payload")

@@ -72,10 +72,13 @@ def ride_samples(payloads: DataFrame) -> DataFrame:
 
     A ride without samples gives one row at its start time.
     """
-    docs = ride_documents(payloads).filter("accepted")
+    docs = ride_documents(payloads)
     samples = F.from_json(F.get_json_object(F.col("ride"), "$.SAMPLES"), SAMPLE_SCHEMA)
+    # A ride without samples still gives one row at its start; a rejected ride gives none. Both are
+    # decided inside the exploded expression, so the document is parsed once per projection.
+    some = F.when(F.size(samples) > 0, samples).otherwise(F.array(F.lit(None).cast("map<string,string>")))
     rows = docs.select("file", "start", ride_extras(F.col("ride")).alias("extras"),
-                       F.posexplode_outer(samples).alias("seq", "s"))
+                       F.posexplode(F.when(F.col("accepted"), some)).alias("seq", "s"))
     secs = F.coalesce(F.col("s")["SECS"].try_cast("double"), F.lit(0.0))
     return rows.select(
         "file",
@@ -95,9 +98,9 @@ def read_ride_json(payloads: DataFrame) -> DataFrame:
 
 def ride_overrides(payloads: DataFrame) -> DataFrame:
     """``file, field, value``: each hand-edited metric as ``OVRD_<name>``; the last of a repeated name wins."""
-    docs = ride_documents(payloads).filter("accepted")
+    docs = ride_documents(payloads)
     ov = F.from_json(F.get_json_object(F.col("ride"), "$.OVERRIDES"), OVERRIDES_SCHEMA)
-    entries = docs.select("file", F.posexplode(ov).alias("i", "m")).select(
+    entries = docs.select("file", F.posexplode(F.when(F.col("accepted"), ov)).alias("i", "m")).select(
         "file", "i", F.explode("m").alias("name", "v")
     )
     rows = entries.select(
@@ -109,9 +112,9 @@ def ride_overrides(payloads: DataFrame) -> DataFrame:
 
 def ride_xdata(payloads: DataFrame) -> DataFrame:
     """``file, time, series, value`` for every side-series sample; the later of two equal keys wins."""
-    docs = ride_documents(payloads).filter("accepted")
+    docs = ride_documents(payloads)
     xd = F.from_json(F.get_json_object(F.col("ride"), "$.XDATA"), XDATA_SCHEMA)
-    series = docs.select("file", "start", F.posexplode(xd).alias("xi", "x"))
+    series = docs.select("file", "start", F.posexplode(F.when(F.col("accepted"), xd)).alias("xi", "x"))
     samples = series.select("file", "start", "xi", "x", F.posexplode("x.SAMPLES").alias("si", "s"))
     single = samples.filter(F.col("x.VALUES").isNull()).select(
         "file", "start", "xi", "si", F.lit(0).alias("vi"),
