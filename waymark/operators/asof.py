@@ -44,11 +44,15 @@ def nearest_time(left: DataFrame, right_times: DataFrame, time_col: str = "Time"
     u = lrows.withColumns({"_rt": F.lit(None).cast("bigint"), "_side": F.lit(1)}).unionByName(
         r.select("_k", F.col("_rt").alias("_t"), "_rt", F.lit(0).alias("_side")), allowMissingColumns=True
     )
-    w = Window.partitionBy("_k").orderBy("_t", "_side")
+    # Both frames grow from the start of their ordering (ascending for the previous time, descending
+    # for the next), so each is one running pass; a frame ending at unbounded following would be
+    # recomputed for every row.
+    up = Window.partitionBy("_k").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy("_k").orderBy(F.col("_t").desc(), "_side").rowsBetween(Window.unboundedPreceding, 0)
     local = u.withColumns(
         {
-            "_prev": F.last("_rt", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-            "_next": F.first("_rt", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)),
+            "_prev": F.last("_rt", ignorenulls=True).over(up),
+            "_next": F.last("_rt", ignorenulls=True).over(down),
         }
     ).filter(F.col("_side") == 1)
 
@@ -58,11 +62,12 @@ def nearest_time(left: DataFrame, right_times: DataFrame, time_col: str = "Time"
     keys = summary.unionByName(
         lrows.select("_k").distinct().select("_k", F.lit(None).cast("bigint").alias("_lo"), F.lit(None).cast("bigint").alias("_hi"))
     )
-    kw = Window.orderBy("_k")
+    before = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = keys.groupBy("_k").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")).select(
         "_k",
-        F.last("_hi", ignorenulls=True).over(kw.rowsBetween(Window.unboundedPreceding, -1)).alias("_cprev"),
-        F.first("_lo", ignorenulls=True).over(kw.rowsBetween(1, Window.unboundedFollowing)).alias("_cnext"),
+        F.last("_hi", ignorenulls=True).over(before).alias("_cprev"),
+        F.last("_lo", ignorenulls=True).over(after).alias("_cnext"),
     )
     near = local.join(carry, "_k", "left").withColumns(
         {"_p": F.coalesce("_prev", "_cprev"), "_n": F.coalesce("_next", "_cnext")}
