@@ -60,15 +60,19 @@ def without_history(points: DataFrame, files: DataFrame) -> DataFrame:
     return points.join(bounded_broadcast(hist), "fid", "left_anti")
 
 
-def step_kinematics(points: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
+def step_kinematics(points: DataFrame, chunk_seconds: int = 86400, dedupe: bool = False) -> DataFrame:
     """``dist_2D`` metres, ``timediff`` seconds and ``kph_2D`` since the previous located sample.
 
     ``points`` holds ``fid, time, X_LON, Y_LAT`` (extra columns pass through).
     The first located sample of a file gets 0, 0, NaN; unlocated samples get
-    nulls. Rows are ordered by ``time, X_LON, Y_LAT`` within a file.
+    nulls. Rows are ordered by ``time, X_LON, Y_LAT`` within a file. With
+    ``dedupe`` exact repeated rows collapse first; the ``(fid, chunk)``
+    shuffle already clusters equal rows, so that costs no extra exchange.
     """
     pts = points.withColumn("_chunk", F.floor(F.unix_seconds("time") / F.lit(chunk_seconds)))
     pts = pts.repartition("fid", "_chunk")
+    if dedupe:
+        pts = pts.dropDuplicates()
     loc = is_located()
     here = F.struct(*[F.col(c) for c in ORDER])
 
@@ -96,8 +100,8 @@ def step_kinematics(points: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
 
 def track_kinematics(points: DataFrame, files: DataFrame) -> DataFrame:
     """Step kinematics over distinct stored samples, location history excluded."""
-    pts = without_history(points.dropDuplicates(), files)
-    k = step_kinematics(pts.select("fid", "time", "X_LON", "Y_LAT"))
+    pts = without_history(points, files)
+    k = step_kinematics(pts, dedupe=True)
     return k.select("fid", "time", "X_LON", "Y_LAT", "dist_2D", "timediff", "kph_2D")
 
 
