@@ -21,8 +21,12 @@ from waymark.plans import presence
         (presence.grid_summary, presence.GRID_SUMMARY_SQL),
     ],
 )
-def test_grid_jobs_match_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sf001, sql, digits=3)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_grid_jobs_match_sql(spark, data_root, scale, job, sql):
+    import os
+
+    root = os.path.join(data_root, scale)
+    assert_same(job(spark, root), root, sql, digits=3)
 
 
 def _ts(s):

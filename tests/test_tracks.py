@@ -29,8 +29,12 @@ from waymark.plans import tracks as jobs
         (jobs.track_lines, jobs.TRACK_LINES_SQL),
     ],
 )
-def test_track_jobs_match_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sf001, sql, digits=3)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_track_jobs_match_sql(spark, data_root, scale, job, sql):
+    import os
+
+    root = os.path.join(data_root, scale)
+    assert_same(job(spark, root), root, sql, digits=3)
 
 
 T0 = 1704067200  # 2024-01-01 00:00:00 UTC

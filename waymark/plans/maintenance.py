@@ -24,7 +24,7 @@ REASONS = ["superseded", "changed", "dropped"]
 def stale_files(files: DataFrame, landing: DataFrame, drop_list: DataFrame) -> DataFrame:
     """``fid, file, reason``: superseded by a newer copy, changed at the source, or named on the drop list.
 
-    Files missing from the landing listing are not judged, since the listing
+    Files missing from the landing listing are not checked, since the listing
     covers new uploads only. The first matching reason wins.
     """
     sup = superseded_files(files).select("fid", F.lit(0).alias("_r"))
