@@ -222,6 +222,7 @@ def identical_tracks(files: DataFrame, points: DataFrame, as_of: dt.datetime, da
     Two sorted distinct lists are equal exactly when the sets are equal, so
     the test is a join of the two files' distinct triples (null-safe on the
     coordinates) counting matches; no file is ever collected into one row.
+    Pairs whose sizes or time ranges differ are settled before that join.
     """
     ranges = overlap_candidates(files, points)
     old = ranges.filter(F.col("end") < cutoff_instant(as_of, days))
@@ -229,8 +230,18 @@ def identical_tracks(files: DataFrame, points: DataFrame, as_of: dt.datetime, da
     pair_fids = pairs.select(F.col("fid_a").alias("fid")).union(pairs.select(F.col("fid_b").alias("fid"))).distinct()
     triples = points.select("fid", "time", "X_LON", "Y_LAT").join(pair_fids, "fid", "left_semi").distinct()
     sizes = triples.groupBy("fid").agg(F.count(F.lit(1)).alias("n"))
+    # Equal sets have equal sizes and equal time ranges, so only pairs agreeing on both are
+    # compared point by point; a long file overlapping many others is never replicated per partner.
+    shape = sizes.join(old.select("fid", "start", "end"), "fid")
+    sa = shape.select(*[F.col(c).alias(f"{c}_a") for c in shape.columns])
+    sb = shape.select(*[F.col(c).alias(f"{c}_b") for c in shape.columns])
+    alike = (
+        pairs.join(sa, "fid_a").join(sb, "fid_b")
+        .filter((F.col("n_a") == F.col("n_b")) & (F.col("start_a") == F.col("start_b")) & (F.col("end_a") == F.col("end_b")))
+        .select("fid_a", "fid_b", "n_a")
+    )
     ta = triples.alias("ta")
-    left = pairs.join(ta, F.col("fid_a") == F.col("ta.fid"))
+    left = alike.join(ta, F.col("fid_a") == F.col("ta.fid"))
     tb = triples.alias("tb")
     matched = left.join(
         tb,
@@ -239,17 +250,17 @@ def identical_tracks(files: DataFrame, points: DataFrame, as_of: dt.datetime, da
         & F.col("ta.X_LON").eqNullSafe(F.col("tb.X_LON"))
         & F.col("ta.Y_LAT").eqNullSafe(F.col("tb.Y_LAT")),
     ).groupBy("fid_a", "fid_b").agg(F.count(F.lit(1)).alias("m"))
+    checked = alike.join(matched, ["fid_a", "fid_b"], "left").select(
+        "fid_a", "fid_b", (F.coalesce(F.col("m"), F.lit(0)) == F.col("n_a")).alias("_same")
+    )
     hashes = files.select("fid", "filehash")
     out = (
-        pairs.join(matched, ["fid_a", "fid_b"], "left")
-        .join(sizes.withColumnsRenamed({"fid": "fid_a", "n": "n_a"}), "fid_a", "left")
-        .join(sizes.withColumnsRenamed({"fid": "fid_b", "n": "n_b"}), "fid_b", "left")
+        pairs.join(checked, ["fid_a", "fid_b"], "left")
         .join(hashes.withColumnsRenamed({"fid": "fid_a", "filehash": "h_a"}), "fid_a", "left")
         .join(hashes.withColumnsRenamed({"fid": "fid_b", "filehash": "h_b"}), "fid_b", "left")
     )
-    same_track = (F.col("n_a") == F.col("n_b")) & (F.coalesce(F.col("m"), F.lit(0)) == F.col("n_a"))
     return out.select(
         "fid_a", "fid_b",
         F.coalesce(F.col("h_a") == F.col("h_b"), F.lit(False)).alias("same_hash"),
-        F.coalesce(same_track, F.lit(False)).alias("same_track"),
+        F.coalesce(F.col("_same"), F.lit(False)).alias("same_track"),
     )
