@@ -115,7 +115,7 @@ def normalised_samples(uploads: DataFrame) -> DataFrame:
     names = normalize.normalize_names(kept.select(F.explode(F.map_keys("extras")).alias("name")))
     wide = normalize.widen_extras(kept, names, normalize.infer_numeric(kept))
     wide, _ = normalize.prune_columns(wide)
-    return profile.clean_strings(wide)
+    return normalize.cast_channels(profile.clean_strings(wide)).drop("year")
 
 
 def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of: dt.datetime = AS_OF,

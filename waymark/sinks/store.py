@@ -146,3 +146,12 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     staged = stage(spark, df, "control")
     staged.write.mode("overwrite").option("compression", CODEC).parquet(path)
     return spark.read.parquet(path)
+
+
+def write_control_table(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace a control table; ``.csv`` paths are written as one ``;``-separated file with a header."""
+    staged = stage(spark, df, "control")
+    if path.lower().endswith(".csv"):
+        staged.coalesce(1).write.mode("overwrite").option("header", "true").option("sep", ";").csv(path)
+    else:
+        staged.write.mode("overwrite").option("compression", CODEC).parquet(path)

@@ -87,3 +87,20 @@ class Store:
     @property
     def drop_list(self) -> DataFrame:
         return self.table(DROP_LIST)
+
+
+def read_control_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A control table (failure ledger, drop list, ignore list, waypoints, flagged cells).
+
+    ``.csv`` files are read as ``;``-separated text with a header; anything
+    else as Parquet. A ledger, drop list or ignore list that does not exist
+    yet reads as an empty table of ``schema``.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    if path.lower().endswith(".csv"):
+        return spark.read.schema(schema).option("header", "true").option("sep", ";").csv(path)
+    return spark.read.parquet(path)
