@@ -88,13 +88,21 @@ def step_kinematics(points: DataFrame, chunk_seconds: int = 86400, dedupe: bool
     pts = pts.withColumn("_prev", prev).join(carry, ["fid", "_chunk"], "left")
     p = F.coalesce(F.col("_prev"), F.col("_carry"))
 
-    dist = andoyer_distance(p["X_LON"], p["Y_LAT"], F.col("X_LON"), F.col("Y_LAT"))
-    dt = (F.unix_micros("time") - F.unix_micros(p["time"])).cast("double") / 1e6
-    first = loc & p.isNull()
-    dist_c = F.when(first, F.lit(0.0)).when(loc, dist)
-    dt_c = F.when(first, F.lit(0.0)).when(loc, dt)
-    kph = F.when(first, F.lit(float("nan"))).when(loc, ieee_divide(dist / 1000.0, dt / 3600.0))
-    out = pts.withColumns({"dist_2D": dist_c, "timediff": dt_c, "kph_2D": kph})
+    # Distance and time step are columns of their own first, so the speed and the first/unlocated
+    # cases below refer to them instead of repeating the trigonometry in every branch.
+    pts = pts.withColumns(
+        {
+            "_p": p,
+            "_d": andoyer_distance(p["X_LON"], p["Y_LAT"], F.col("X_LON"), F.col("Y_LAT")),
+            "_dt": (F.unix_micros("time") - F.unix_micros(p["time"])).cast("double") / 1e6,
+        }
+    )
+    loc = is_located()
+    first = loc & F.col("_p").isNull()
+    dist_c = F.when(first, F.lit(0.0)).when(loc, F.col("_d"))
+    dt_c = F.when(first, F.lit(0.0)).when(loc, F.col("_dt"))
+    kph = F.when(first, F.lit(float("nan"))).when(loc, ieee_divide(F.col("_d") / 1000.0, F.col("_dt") / 3600.0))
+    out = pts.withColumns({"dist_2D": dist_c, "timediff": dt_c, "kph_2D": kph}).drop("_p", "_d", "_dt")
     return out.drop("_chunk", "_prev", "_carry")
 
 
