@@ -70,11 +70,14 @@ def snap(value, res):
     return F.floor(value / res).cast("double") * res + res / 2.0
 
 
-def spacetime_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
-    """Distinct ``(Resolution, dataset, X, Y, time, Sport)`` bins; nulls are values of their own."""
+BIN_KEYS = ["Resolution", "dataset", "X", "Y", "time", "Sport"]
+
+
+def binned_points(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
+    """Every grid point at every resolution: ``Resolution, dataset, X, Y, time, Sport`` before deduplication."""
     r = F.explode(resolution_array(resolutions)).alias("r")
     t = F.unix_seconds("time")
-    binned = gp.select("X", "Y", "dataset", "Sport", t.alias("t"), r).select(
+    return gp.select("X", "Y", "dataset", "Sport", t.alias("t"), r).select(
         F.col("r.Resolution").alias("Resolution"),
         "dataset",
         snap(F.col("X"), F.col("r.Resolution")).alias("X"),
@@ -82,7 +85,11 @@ def spacetime_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
         F.timestamp_seconds(bucket_start_seconds(F.col("t"), F.col("r.w"), F.col("r.p"))).alias("time"),
         "Sport",
     )
-    return binned.dropDuplicates(["Resolution", "dataset", "X", "Y", "time", "Sport"])
+
+
+def spacetime_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
+    """Distinct ``(Resolution, dataset, X, Y, time, Sport)`` bins; nulls are values of their own."""
+    return binned_points(gp, resolutions).dropDuplicates(BIN_KEYS)
 
 
 def static_grid(bins: DataFrame) -> DataFrame:
@@ -121,23 +128,24 @@ def temporal_presence(gp: DataFrame, resolutions=TEMPORAL_RESOLUTIONS) -> DataFr
     return g.select("layer", "Resolution", "X", "Y", "dataset", "time", "N")
 
 
-def grid_summary(gp: DataFrame, bins: DataFrame) -> DataFrame:
+def grid_summary(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
     """Per resolution: grid points, bins, distinct cells and distinct cell-times.
 
-    Distinct counts are computed by successive aggregations (cell-time, then
-    cell, then resolution) rather than several ``count_distinct`` at once, so
-    each shuffle carries already-reduced rows.
+    One pass: bins are counted with the number of points in each, so the
+    point total is the sum of those counts at any resolution. Distinct cells
+    and cell-times come from successive aggregations (bin, then cell-time,
+    then cell), so each shuffle carries already-reduced rows.
     """
-    cell_times = bins.groupBy("Resolution", "X", "Y", "time").agg(F.count(F.lit(1)).alias("nb"))
+    bins = binned_points(gp, resolutions).groupBy(*BIN_KEYS).agg(F.count(F.lit(1)).alias("np"))
+    cell_times = bins.groupBy("Resolution", "X", "Y", "time").agg(
+        F.count(F.lit(1)).alias("nb"), F.sum("np").alias("np")
+    )
     cells = cell_times.groupBy("Resolution", "X", "Y").agg(
-        F.sum("nb").alias("nb"), F.count(F.lit(1)).alias("nct")
+        F.sum("nb").alias("nb"), F.count(F.lit(1)).alias("nct"), F.sum("np").alias("np")
     )
-    per_res = cells.groupBy("Resolution").agg(
+    return cells.groupBy("Resolution").agg(
+        F.sum("np").cast("bigint").alias("points"),
         F.sum("nb").cast("bigint").alias("bins"),
         F.count(F.lit(1)).alias("cells"),
         F.sum("nct").cast("bigint").alias("cell_times"),
     )
-    n_points = gp.agg(F.count(F.lit(1)).alias("points"))
-    return per_res.crossJoin(F.broadcast(n_points)).select(
-        "Resolution", "points", "bins", "cells", "cell_times"
-    )
