@@ -19,9 +19,21 @@ def superseded_files(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.superseded_files(_store(spark, root).files)
 
 
-def history_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Location-history imports, all but the latest marked outdated."""
-    return duplicates.history_refresh(_store(spark, root).files)
+def history_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Location-history imports, all but the latest marked outdated.
+
+    With ``store`` given, the outdated imports are deleted from that store
+    with their samples (only the years they touch are rewritten).
+    """
+    flags = duplicates.history_refresh(_store(spark, root).files)
+    if store is None:
+        return flags
+    from waymark.session import stage
+    from waymark.sinks.store import delete_fids
+
+    staged = stage(spark, flags, "history-flags")
+    delete_fids(spark, store, staged.filter("outdated").select("fid"))
+    return staged
 
 
 def same_day_duplicates(spark: SparkSession, root: str) -> DataFrame:
