@@ -76,8 +76,9 @@ def step_kinematics(points: DataFrame, chunk_seconds: int = 86400, dedupe: bool
     loc = is_located()
     here = F.struct(*[F.col(c) for c in ORDER])
 
-    # Last located point of each chunk, then the last one of any earlier chunk.
-    per_chunk = pts.groupBy("fid", "_chunk").agg(F.max(F.when(loc, here)).alias("_last"))
+    # Last located point of each chunk, then the last one of any earlier chunk. The row count keeps
+    # this summary on the same (deduplicated) rows as the main branch, so both share one shuffle.
+    per_chunk = pts.groupBy("fid", "_chunk").agg(F.max(F.when(loc, here)).alias("_last"), F.count(F.lit(1)).alias("_n"))
     carry_w = Window.partitionBy("fid").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
         "fid", "_chunk", F.last("_last", ignorenulls=True).over(carry_w).alias("_carry")
