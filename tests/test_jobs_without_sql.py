@@ -6,12 +6,11 @@ import datetime as dt
 import os
 import xml.etree.ElementTree as ET
 
-import pytest
 from pyspark.sql import functions as F
 
 from waymark.operators import normalize, names
 from waymark.operators.catalog import select_batch
-from waymark.plans import catalog, ingest, presence, profile, sources
+from waymark.plans import ingest, presence, profile, sources
 from waymark.sources import landing
 
 

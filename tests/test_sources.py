@@ -12,7 +12,6 @@ import xml.etree.ElementTree as ET
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from waymark.operators import normalize
 from waymark.sources import fit, landing, ride, xmltracks

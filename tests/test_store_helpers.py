@@ -6,8 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from waymark.operators import normalize
 from waymark.sinks import layers

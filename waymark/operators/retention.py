@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from waymark.functions.paths import activity_key, base_name, file_ext
 from waymark.operators.catalog import EXPORTS_PART, stored_import_keys
+from waymark.params import KEY_FLOOR, RETENTION_DAYS
 from waymark.session import bounded_broadcast
 
 KEEP_NEWEST_EXPORTS = 300
-RETENTION_DAYS = 300
-# Activity keys at or below this value are too small to be a trustworthy retention cutoff.
-KEY_FLOOR = 11699424969
 PHONE_SOURCE = "/srv/tracks/phone/"
 ARCHIVE_ROOT = "/srv/tracks/GISdata/GPX/"
 
