@@ -48,9 +48,30 @@ def grid_stream(points_stream: DataFrame, files: DataFrame, ignore: DataFrame, r
     return grid.static_grid(bins)
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, off the JVM heap) unless the session chose a provider.
+
+    The deduplication state grows with the number of distinct bins, which
+    the in-memory default holds on the heap.
+    """
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(STATE_PROVIDER_KEY, default) == default:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_presence_stream(spark: SparkSession, points_path: str, files: DataFrame, ignore: DataFrame,
-                        out_path: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every sample file that has arrived under ``points_path`` and return the layered grid."""
+                        out_path: str, checkpoint: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Process every sample file that has arrived under ``points_path`` and return the layered grid.
+
+    Each trigger takes up to ``max_files_per_trigger`` files, so a backlog is
+    folded in a few large micro-batches rather than one per file (each
+    micro-batch rewrites the complete grid).
+    """
+    use_rocksdb_state(spark)
     schema = spark.read.parquet(points_path).schema
     stream = file_stream(spark, points_path, schema, max_files_per_trigger)
     agg = grid_stream(stream, files, ignore)
