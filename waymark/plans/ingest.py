@@ -53,10 +53,14 @@ def register_files(spark: SparkSession, root: str) -> DataFrame:
     return register(cands, unpacked, st.files, AS_OF)
 
 
-def failures(cands: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``file, dataset, reason`` for attempted uploads that yield no stored samples."""
+def failures(cands: DataFrame, uploads: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """``file, dataset, reason`` for attempted uploads that yield no stored samples.
+
+    ``rows`` are the parsed rows of ``uploads`` when the caller already has
+    them (before untimed files are removed); otherwise they are parsed here.
+    """
     unpacked = landing_src.unpack_archives(uploads)
-    rows = sources.reader_rows(uploads)
+    rows = sources.reader_rows(uploads) if rows is None else rows
     kept, dropped = normalize.drop_untimed_files(rows)
     with_rows = kept.select("file").distinct()
     status = cands.join(unpacked, "file", "left")
@@ -107,9 +111,12 @@ def ingest_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def normalised_samples(uploads: DataFrame) -> DataFrame:
-    """Parsed, normalised samples of the uploads: widened fields, tidy labels, sentinel fixes masked."""
-    rows = sources.parsed_uploads(uploads)
+def normalised_samples(uploads: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Parsed, normalised samples of the uploads: widened fields, tidy labels, sentinel fixes masked.
+
+    ``rows`` are the already parsed (and staged) rows of ``uploads``, if any.
+    """
+    rows = sources.parsed_uploads(uploads) if rows is None else rows
     kept, _ = normalize.drop_untimed_files(rows)
     kept = stage(uploads.sparkSession, kept, "parsed")
     names = normalize.normalize_names(kept.select(F.explode(F.map_keys("extras")).alias("name")))
@@ -133,7 +140,9 @@ def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of:
         return ingest_delta(before, before)
     batch_uploads = uploads.join(cands.select(F.col("file").alias("path")), "path", "left_semi")
 
-    samples = stage(spark, normalised_samples(batch_uploads), "samples")
+    # Parse the batch once: the samples and the failure ledger both read these rows.
+    parsed = stage(spark, sources.parsed_uploads(batch_uploads), "parsed-batch")
+    samples = stage(spark, normalised_samples(batch_uploads, parsed), "samples")
     unpacked = landing_src.unpack_archives(batch_uploads)
     with_samples = cands.join(samples.select("file").distinct(), "file", "left_semi")
     new_files = stage(spark, register(with_samples, unpacked, before_files, as_of), "new-files")
@@ -152,7 +161,7 @@ def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of:
     )
     sink.append_evolving(spark, new_files.join(counts, "file", "left"), table_path(store, FILES))
 
-    ledger = update_ledger(st.failed, failures(cands, batch_uploads))
+    ledger = update_ledger(st.failed, failures(cands, batch_uploads, parsed))
     sink.write_table(spark, ledger, table_path(store, FAILED))
 
     after_points = sink.read_points(spark, store).drop("year")
