@@ -68,3 +68,34 @@ def test_waypoint_gpx_documents_are_ordered(spark, data_root, tmp_path):
         assert text.count("<trkpt ") == row.n_points
         times = [seg.split("</time>")[0] for seg in text.split("<time>")[1:]]
         assert times == sorted(times)
+
+
+def test_waypoint_gpx_round_trip(spark, data_root, tmp_path):
+    from waymark.sources import xmltracks
+
+    root = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "gpx")
+    places.export_waypoint_tracks(spark, root, out_dir=out).collect()
+    docs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "part-*").load(out).select(F.col("path").alias("file"), F.col("content").alias("payload"))
+    back = xmltracks.read_gpx(docs).select(
+        F.regexp_extract("file", r"fid=([0-9]+)", 1).cast("bigint").alias("fid"), "time", "X_LON", "Y_LAT", "ALT")
+    from waymark.sources.store import Store
+
+    sent = places.waypoint_track_points(Store(spark, root)).select("fid", "time", "X_LON", "Y_LAT", "ALT")
+    assert sorted(back.collect()) == sorted(sent.collect())
+
+
+def test_gpx_writer_keeps_sub_second_times(spark, tmp_path):
+    from waymark.sinks.gpx import write_gpx
+    from waymark.sources import xmltracks
+
+    t = dt.datetime(2024, 1, 1, 12, 0, 0, 250000, tzinfo=dt.timezone.utc)
+    pts = spark.createDataFrame([(7, t, 23.5, 38.0, 101.5), (7, t + dt.timedelta(seconds=1), 23.6, 38.1, None)],
+                                "fid long, time timestamp, X_LON double, Y_LAT double, ALT double")
+    out = str(tmp_path / "gpx")
+    write_gpx(pts, out)
+    docs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "part-*").load(out).select(F.col("path").alias("file"), F.col("content").alias("payload"))
+    back = sorted((r.time, r.X_LON, r.Y_LAT, r.ALT) for r in xmltracks.read_gpx(docs).collect())
+    assert back == sorted((r.time, r.X_LON, r.Y_LAT, r.ALT) for r in pts.collect())

@@ -22,10 +22,12 @@ GPX_FOOTER = "</trkseg></trk>\n</gpx>"
 
 def point_line() -> F.Column:
     ele = F.when(F.col("ALT").isNotNull(), F.format_string("<ele>%s</ele>", F.col("ALT").cast("string"))).otherwise(F.lit(""))
-    t = F.when(
-        F.col("time").isNotNull(),
-        F.concat(F.lit("<time>"), F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("</time>")),
-    ).otherwise(F.lit(""))
+    # Whole seconds are written plainly; a sub-second instant keeps its microseconds.
+    whole = F.unix_micros("time") % 1_000_000 == 0
+    stamp = F.when(whole, F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(
+        F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    )
+    t = F.when(F.col("time").isNotNull(), F.concat(F.lit("<time>"), stamp, F.lit("</time>"))).otherwise(F.lit(""))
     return F.concat(
         F.lit('<trkpt lat="'), F.col("Y_LAT").cast("string"), F.lit('" lon="'), F.col("X_LON").cast("string"),
         F.lit('">'), ele, t, F.lit("</trkpt>"),
