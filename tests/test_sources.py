@@ -210,3 +210,40 @@ def test_infer_numeric_modes(spark):
     assert alln == {"x": (2, 2, True), "y": (2, 1, False), "z": (0, 0, False)}
     anyn = {r.field: r.numeric for r in normalize.infer_numeric(df, "any").collect()}
     assert anyn == {"x": True, "y": True, "z": False}
+
+
+def test_fit_big_endian_and_compressed_timestamps(spark):
+    # A made-up FIT file for the test: big-endian record definition, one full timestamp, then
+    # two records with compressed-timestamp headers (5-bit offsets from the last timestamp).
+    deg = 2**31 / 180.0
+    body = bytearray()
+    body += bytes([0x40, 0, 1]) + struct.pack(">H", 20) + bytes([3, 253, 4, 0x86, 0, 4, 0x85, 1, 4, 0x85])
+    base = 1000000000
+    body += bytes([0x00]) + struct.pack(">Iii", base, int(38.0 * deg), int(23.0 * deg))
+    body += bytes([0x41, 0, 1]) + struct.pack(">H", 20) + bytes([2, 0, 4, 0x85, 1, 4, 0x85])
+    for step in (3, 7):
+        offset = (base + step) & 0x1F
+        body += bytes([0x80 | (1 << 5) | offset]) + struct.pack(">ii", int(38.0 * deg), int((23.0 + step / 1000) * deg))
+    header = bytes([14, 0x20]) + struct.pack("<H", 2132) + struct.pack("<I", len(body)) + b".FIT"
+    header += struct.pack("<H", fit.fit_crc(header))
+    data = header + bytes(body)
+    data += struct.pack("<H", fit.fit_crc(data))
+    rows = sorted(fit.fit_rows("/f/be.fit", data), key=lambda r: r[1])
+    epoch = dt.datetime(1989, 12, 31, tzinfo=dt.timezone.utc)
+    assert [r[2].to_pydatetime() for r in rows] == [epoch + dt.timedelta(seconds=base + s) for s in (0, 3, 7)]
+    assert abs(rows[2][3] - 23.007) < 1e-6 and abs(rows[0][4] - 38.0) < 1e-6
+
+
+def test_fit_developer_fields_are_skipped(spark):
+    # A made-up FIT file for the test: the record definition carries one 3-byte developer field.
+    deg = 2**31 / 180.0
+    body = bytearray()
+    body += bytes([0x60, 0, 0]) + struct.pack("<H", 20) + bytes([2, 253, 4, 0x86, 3, 1, 0x02]) + bytes([1, 0, 3, 0])
+    body += bytes([0x00]) + struct.pack("<IB", 1000000000, 150) + b"\x01\x02\x03"
+    body += bytes([0x00]) + struct.pack("<IB", 1000000001, 151) + b"\x04\x05\x06"
+    header = bytes([12, 0x20]) + struct.pack("<H", 2132) + struct.pack("<I", len(body)) + b".FIT"
+    data = header + bytes(body)
+    data += struct.pack("<H", fit.fit_crc(data))
+    rows = fit.fit_rows("/f/dev.fit", data)
+    assert [r[6] for r in rows] == [150.0, 151.0]
+    assert all(r[3] is None and r[4] is None for r in rows)
