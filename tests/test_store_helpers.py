@@ -48,3 +48,16 @@ def test_grid_layers_skip_when_fresh(spark, tmp_path):
     assert os.path.isdir(os.path.join(out, "layer=ALL", "Resolution=10"))
     assert layers.write_layers(spark, g, out, [src]) is False
     assert layers.write_layers(spark, g, out, [src], force=True) is True
+
+
+def test_append_evolving_casts_shared_columns_and_adds_new(spark, tmp_path):
+    path = str(tmp_path / "points")
+    first = spark.createDataFrame([(1, dt.datetime(2020, 1, 1), 120.0)], "fid long, time timestamp, HR double")
+    sink.append_evolving(spark, sink.with_year(first), path, ["year"])
+    # The second batch brings HR as text and a new column.
+    second = spark.createDataFrame([(2, dt.datetime(2021, 1, 1), "130", 5.0)], "fid long, time timestamp, HR string, GRIT double")
+    table = sink.append_evolving(spark, sink.with_year(second), path, ["year"])
+    assert dict(table.dtypes)["HR"] == "double"
+    rows = {r.fid: r for r in table.collect()}
+    assert rows[2].HR == 130.0 and rows[2].GRIT == 5.0
+    assert rows[1].GRIT is None and rows[1].year == 2020
