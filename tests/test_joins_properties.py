@@ -48,3 +48,48 @@ def test_nearest_time_and_gap_fill_equal_brute_force(spark, bucket):
     kept = sorted(float(r.t) for r in fill_gaps(ldf, rdf, threshold=240).select(
         (F.unix_seconds("Time") - base).alias("t")).collect())
     assert kept == sorted(float(s) for s in left if all(abs(s - x) >= 240 for x in right))
+
+
+def test_waypoint_boxes_equal_brute_force_with_boundaries(spark):
+    from waymark.functions.geo import EARTH_A
+    from waymark.operators.spatial import tracks_near_waypoints
+
+    import math
+
+    rng = random.Random(5)
+    wps = [(f"w{i}", None, rng.uniform(-50000, 50000), rng.uniform(4e6, 4.1e6)) for i in range(15)]
+    pts = []
+    for fid in range(1, 200):
+        w = rng.choice(wps)
+        dx = rng.choice([rng.uniform(-45, 45), 30.0, -30.0, 29.999])
+        dy = rng.uniform(-45, 45)
+        x, y = w[2] + dx, w[3] + dy
+        lon = math.degrees(x / EARTH_A)
+        lat = math.degrees(2 * math.atan(math.exp(y / EARTH_A)) - math.pi / 2)
+        pts.append((fid, T0, lon, lat))
+    pdf = spark.createDataFrame(pts, "fid long, time timestamp, X_LON double, Y_LAT double")
+    wdf = spark.createDataFrame(wps, "name string, Region string, X double, Y double")
+    got = sorted((r.name, r.fid) for r in tracks_near_waypoints(pdf, wdf).collect())
+    proj = spark.createDataFrame(pts, "fid long, time timestamp, X_LON double, Y_LAT double").selectExpr(
+        "fid", "6378137 * radians(X_LON) AS x", "6378137 * ln(tan(pi() / 4 + radians(Y_LAT) / 2)) AS y").collect()
+    want = sorted({(w[0], p.fid) for w in wps for p in proj if abs(p.x - w[2]) < 30 and abs(p.y - w[3]) < 30})
+    assert got == want
+
+
+def test_exact_median_and_numbering_equal_python(spark):
+    from waymark.operators.numbering import number_rows
+    from waymark.operators.profile import exact_median
+
+    import statistics
+
+    rng = random.Random(9)
+    rows = [(1, "c", float(rng.choice([1, 2, 2, 3])), i) for i in range(5000)]  # one heavy group of repeats
+    rows += [(g, "c", rng.uniform(0, 10), 10000 + g * 100 + i) for g in range(2, 40) for i in range(rng.randint(1, 30))]
+    df = spark.createDataFrame(rows, "fid long, column string, v double, _tie long")
+    got = {r.fid: r.median for r in exact_median(df, ["fid", "column"], num_partitions=7).collect()}
+    by = {}
+    for fid, _, v, _ in rows:
+        by.setdefault(fid, []).append(v)
+    assert got == {fid: statistics.median(vs) for fid, vs in by.items()}
+    numbered = number_rows(df.select("_tie"), ["_tie"], "n").collect()
+    assert sorted((r._tie, r.n) for r in numbered) == list(zip(sorted(t for *_, t in rows), range(1, len(rows) + 1)))

@@ -22,13 +22,13 @@ def _col(c) -> Column:
 
 def mercator_x(lon) -> Column:
     """EPSG:3857 easting in metres; null when the longitude is null."""
-    return F.lit(EARTH_A) * _col(lon) * F.lit(math.pi / 180.0)
+    return F.lit(EARTH_A) * F.radians(_col(lon))
 
 
 def mercator_y(lat) -> Column:
     """EPSG:3857 northing in metres; null when the latitude is null or at or beyond a pole."""
     lat = _col(lat)
-    y = F.lit(EARTH_A) * F.log(F.tan(F.lit(math.pi / 4.0) + lat * F.lit(math.pi / 180.0) / 2.0))
+    y = F.lit(EARTH_A) * F.log(F.tan(F.lit(math.pi / 4.0) + F.radians(lat) / 2.0))
     return F.when(F.abs(lat) < 90.0, y)
 
 
