@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waymark.llm import decontamination, mixing, records, simhash, toxicity
+from waymark.llm import decontamination, language_id, language_model, mixing, neighbours, pii, records, simhash, token_counts, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +42,28 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def token_records(spark: SparkSession, root: str) -> DataFrame:
     """Every document as token ids in binary records, as read back from the files."""
     return records.round_trip(spark, table(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document."""
+    return language_id.identify(spark, table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has, and whether that exceeds a context of 1,024."""
+    return token_counts.token_counts(spark, table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return neighbours.search(spark, table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced. ``PII_KEY`` names the secret key; set it for texts that leave."""
+    return pii.pseudonymise(spark, table(spark, root, "documents"), os.environ.get("PII_KEY", "corpus"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a hidden Markov model of the other documents."""
+    return language_model.score_texts(spark, table(spark, root, "documents"))

@@ -26,9 +26,12 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def per_text(of: Callable[[str | None], object], kind: str, dtype: str | None = None):
-    """A column function that applies ``of`` to each text of an Arrow batch."""
+    """A column function that applies ``of`` to each text of an Arrow batch. For a struct ``of`` returns a dict."""
 
     def batch(texts: pd.Series) -> pd.Series:
         return pd.Series([of(t) for t in texts], dtype=dtype)
 
-    return F.pandas_udf(batch, kind)
+    def batch_of_structs(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([of(t) for t in texts])
+
+    return F.pandas_udf(batch_of_structs if kind.startswith("struct") else batch, kind)
