@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.session import bounded_broadcast
 from waymark.sources.store import HISTORY_DATASET
 
 NEAREST_BUCKET_SECONDS = 3600
@@ -29,7 +28,7 @@ GAP_SECONDS = 240
 def stored_times(points: DataFrame, files: DataFrame) -> DataFrame:
     """Times of samples that do not belong to a location-history import (located or not)."""
     hist = files.filter(F.col("dataset") == HISTORY_DATASET).select("fid")
-    return points.select("fid", "time").join(bounded_broadcast(hist), "fid", "left_anti").select("time")
+    return points.select("fid", "time").join(hist, "fid", "left_anti").select("time")
 
 
 def nearest_time(left: DataFrame, right_times: DataFrame, time_col: str = "Time",

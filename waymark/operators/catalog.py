@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.paths import activity_key, file_ext, floor_seconds
-from waymark.session import bounded_broadcast
 from waymark.sources.store import GARMIN_ORIGINAL, GC_ACTIVITIES, GC_IMPORTS, GPX_REPO
 
 # Extensions the ingest never parses (compared lower-cased).
@@ -75,7 +74,7 @@ def pending_files(manifest: DataFrame, files: DataFrame, failed: DataFrame) -> D
     mtime) stays pending.
     """
     cand = filter_sources(manifest).select("file", "filemtime")
-    cand = cand.join(bounded_broadcast(failed.select("file").distinct()), "file", "left_anti")
+    cand = cand.join(failed.select("file").distinct(), "file", "left_anti")
     stored = files.select("file", "filemtime").distinct()
     cand = cand.join(stored, ["file", "filemtime"], "left_anti")
     return cand.select("file", "filemtime", dataset_of("file").alias("dataset"))

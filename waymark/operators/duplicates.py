@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.paths import activity_key, base_name
-from waymark.session import bounded_broadcast
 from waymark.sources.store import GARMIN_ORIGINAL, GC_IMPORTS, HISTORY_DATASET
 
 # Interval joins replicate each range over the buckets it spans; one hour keeps
@@ -74,7 +73,7 @@ def same_day_duplicates(files: DataFrame, points: DataFrame, min_rows: int = SAM
     gc = files.filter(F.col("dataset") == GC_IMPORTS).select(
         "fid", "filetype", name_key().alias("key")
     )
-    gc_b = bounded_broadcast(gc)
+    gc_b = gc
     pts = points.select("fid", "time", "SubSport").join(gc_b.select("fid"), "fid", "left_semi")
     pts = pts.withColumn("day", F.to_date("time"))
     per_day = (
@@ -116,7 +115,7 @@ def same_key_duplicates(files: DataFrame, points: DataFrame, min_rows: int = SAM
         F.count_if(F.col("filetype") == "gpx").alias("_g"), F.count_if(F.col("filetype") == "fit").alias("_f")
     ).filter((F.col("_g") == 1) & (F.col("_f") == 1))
     twins = cand.join(groups, ["dataset", "key"], "left_semi").filter(F.col("filetype").isin("gpx", "fit"))
-    twins_b = bounded_broadcast(twins)
+    twins_b = twins
     ranges = file_ranges(points.select("fid", "time").join(twins_b.select("fid"), "fid", "left_semi"))
     r = twins_b.join(ranges, "fid")
     g = r.filter(F.col("filetype") == "gpx").alias("g")
@@ -157,7 +156,7 @@ def overlap_candidates(files: DataFrame, points: DataFrame) -> DataFrame:
     """``fid, start, end`` of stored files other than JSON and TCX that have samples."""
     keep = files.filter(~F.col("filetype").isin("json", "tcx")).select("fid")
     ranges = file_ranges(points.select("fid", "time"))
-    return ranges.join(bounded_broadcast(keep), "fid", "left_semi").select("fid", "start", "end")
+    return ranges.join(keep, "fid", "left_semi").select("fid", "start", "end")
 
 
 def _with_degrees(pairs: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from waymark.functions.timebucket import (
     bucket_start_seconds,
     resolution_array,
 )
-from waymark.session import bounded_broadcast
 from waymark.sources.store import GARMIN_ORIGINAL, GPX_REPO, HISTORY_DATASET
 
 # Datasets that make up the "Other" layer; every other dataset, null included, is "Train".
@@ -39,13 +38,13 @@ def located(points: DataFrame) -> DataFrame:
 def exclude_ignored(points: DataFrame, ignore: DataFrame) -> DataFrame:
     """Drop samples that exactly match a reviewed point on fid, time and degrees."""
     keys = ignore.select(*POINT_KEYS).dropDuplicates()
-    return points.join(bounded_broadcast(keys), POINT_KEYS, "left_anti")
+    return points.join(keys, POINT_KEYS, "left_anti")
 
 
 def attach_dataset(points: DataFrame, files: DataFrame) -> DataFrame:
     """Add each sample's dataset label; samples whose file is unknown get null."""
     labels = files.select("fid", "dataset")
-    return points.join(bounded_broadcast(labels), "fid", "left")
+    return points.join(labels, "fid", "left")
 
 
 def grid_points(points: DataFrame, files: DataFrame, ignore: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.tracks import track_kinematics
-from waymark.session import bounded_broadcast
 
 ALT_HIGH = 5000.0
 ALT_LOW = -500.0
@@ -22,7 +21,7 @@ def _gpx_files(files: DataFrame) -> DataFrame:
 
 def altitude_outliers(points: DataFrame, files: DataFrame, high=ALT_HIGH, low=ALT_LOW) -> DataFrame:
     """GPX files with altitudes above ``high`` or below ``low``: how many distinct rows and the highest."""
-    gpx = bounded_broadcast(_gpx_files(files))
+    gpx = _gpx_files(files)
     rows = points.join(gpx.select("fid"), "fid", "left_semi").dropDuplicates()
     bad = rows.filter((F.col("ALT") > high) | (F.col("ALT") < low))
     agg = bad.groupBy("fid").agg(F.count(F.lit(1)).alias("n_outliers"), F.max("ALT").alias("max_alt"))
@@ -31,7 +30,7 @@ def altitude_outliers(points: DataFrame, files: DataFrame, high=ALT_HIGH, low=AL
 
 def gpx_kinematics(points: DataFrame, files: DataFrame) -> DataFrame:
     """Step kinematics restricted to GPX files."""
-    gpx = bounded_broadcast(_gpx_files(files).select("fid"))
+    gpx = _gpx_files(files).select("fid")
     return track_kinematics(points.join(gpx, "fid", "left_semi"), files)
 
 
@@ -50,7 +49,7 @@ def speed_outliers(points: DataFrame, files: DataFrame, limit=SPEED_LIMIT_KPH) -
         F.max("kph_2D").alias("max_kph"),
         F.count_if(F.col("kph_2D") == float("inf")).alias("n_infinite"),
     )
-    return agg.join(bounded_broadcast(_gpx_files(files)), "fid").select(
+    return agg.join(_gpx_files(files), "fid").select(
         "fid", "file", "n_outliers", "max_kph", "n_infinite"
     )
 
@@ -60,7 +59,7 @@ def jump_outliers(points: DataFrame, files: DataFrame, limit=JUMP_LIMIT_M) -> Da
     k = gpx_kinematics(points, files)
     bad = k.filter((F.col("dist_2D") > limit) & ~F.isnan("dist_2D"))
     agg = bad.groupBy("fid").agg(F.count(F.lit(1)).alias("n_outliers"), F.max("dist_2D").alias("max_dist"))
-    return agg.join(bounded_broadcast(_gpx_files(files)), "fid").select("fid", "file", "n_outliers", "max_dist")
+    return agg.join(_gpx_files(files), "fid").select("fid", "file", "n_outliers", "max_dist")
 
 
 def equal_width_histogram(values: DataFrame, metric_col: str, value_col: str, bins: int = 30) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from waymark.functions.paths import activity_key, base_name, file_ext
 from waymark.operators.catalog import EXPORTS_PART, stored_import_keys
 from waymark.params import KEY_FLOOR, RETENTION_DAYS
-from waymark.session import bounded_broadcast
 
 KEEP_NEWEST_EXPORTS = 300
 PHONE_SOURCE = "/srv/tracks/phone/"
@@ -63,7 +62,7 @@ def expired_by_key(
     refs = files.filter((F.col("filetype") == "fit") & F.lower("file").contains("activity")).select(
         "fid", activity_key("file").alias("key")
     )
-    refs_b = bounded_broadcast(refs)
+    refs_b = refs
     ranges = (
         points.select("fid", "time").join(refs_b.select("fid"), "fid", "left_semi")
         .groupBy("fid").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import mercator_x, mercator_y
-from waymark.session import bounded_broadcast
 from waymark.sources.store import GC_IMPORTS, GPX_REPO, HISTORY_DATASET
 
 WAYPOINT_PAD = 30.0
@@ -59,7 +58,7 @@ def tracks_near_waypoints(points: DataFrame, waypoints: DataFrame, pad: float =
         "fid", "pX", "pY",
         F.floor(F.col("pX") / side).alias("_kx"), F.floor(F.col("pY") / side).alias("_ky"),
     )
-    hits = pts.join(bounded_broadcast(keyed), ["_kx", "_ky"]).filter(
+    hits = pts.join(keyed, ["_kx", "_ky"]).filter(
         (F.abs(F.col("pX") - F.col("X")) < pad) & (F.abs(F.col("pY") - F.col("Y")) < pad)
     )
     return hits.select("name", "Region", "X", "Y", "fid").distinct()
@@ -84,7 +83,7 @@ def in_flagged_cells(pts: DataFrame, cells: DataFrame, resolutions: list[int]) -
             "_ky": F.floor(F.col("pY") / F.col("Resolution").cast("double")),
         }
     )
-    hits = keyed_pts.join(bounded_broadcast(keyed), ["Resolution", "_kx", "_ky"]).filter(
+    hits = keyed_pts.join(keyed, ["Resolution", "_kx", "_ky"]).filter(
         (F.abs(F.col("pX") - F.col("X")) < r / 2.0) & (F.abs(F.col("pY") - F.col("Y")) < r / 2.0)
     )
     return hits.drop("_kx", "_ky")
@@ -99,7 +98,7 @@ def points_in_flagged_cells(points: DataFrame, files: DataFrame, cells: DataFram
     """Distinct samples inside each flagged cell, with their file's dataset and path."""
     pts = projected_points(points.select(*POINT_KEYS).distinct())
     hits = in_flagged_cells(pts, cells, flagged_resolutions(cells))
-    meta = bounded_broadcast(files.select("fid", "dataset", "file"))
+    meta = files.select("fid", "dataset", "file")
     return hits.join(meta, "fid", "left").select(
         "X", "Y", "Resolution", "fid", "time", "X_LON", "Y_LAT", "dataset", "file"
     )
@@ -110,7 +109,7 @@ def flagged_cell_points(points: DataFrame, files: DataFrame, cells: DataFrame) -
     pts = projected_points(points.select(*POINT_KEYS)).filter(
         (F.abs(F.col("pX")) > 0.0001) & (F.abs(F.col("pY")) > 0.0001)
     )
-    pts = pts.join(bounded_broadcast(files.select("fid", "dataset")), "fid", "left")
+    pts = pts.join(files.select("fid", "dataset"), "fid", "left")
     return in_flagged_cells(pts, cells, flagged_resolutions(cells))
 
 

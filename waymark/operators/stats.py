@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.paths import file_ext
-from waymark.session import bounded_broadcast
 
 LABELS = ["Name", "Sport", "SubSport"]
 CROSSTAB_PAIRS = [("Sport", "SubSport"), ("SubSport", "Name"), ("SubSport", "dataset"), ("dataset", "filetype")]
@@ -27,7 +26,7 @@ def find_activities(points: DataFrame, files: DataFrame, Sport="running", SubSpo
         if value is not None:
             cond = cond & (F.col(col) == F.lit(value))
     days = points.filter(cond).select("fid", F.to_date("time").alias("day")).distinct()
-    meta = bounded_broadcast(files.select("fid", "file", "dataset"))
+    meta = files.select("fid", "file", "dataset")
     return days.join(meta, "fid", "left").select("fid", "day", "file", "dataset")
 
 
@@ -87,7 +86,7 @@ def activity_crosstab(labels: DataFrame, pairs=CROSSTAB_PAIRS) -> DataFrame:
 def files_per_year(points: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct files per (year, filetype) and per year; a file counts in every year it touches."""
     touched = points.select("fid", F.year("time").alias("year")).distinct()
-    typed = touched.join(bounded_broadcast(files.select("fid", "filetype")), "fid", "left")
+    typed = touched.join(files.select("fid", "filetype"), "fid", "left")
     agg = typed.rollup("year", "filetype").agg(
         F.count_distinct("fid").alias("files"), F.grouping_id().alias("_g")
     )

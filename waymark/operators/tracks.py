@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.geo import andoyer_distance, ieee_divide, with_mercator
-from waymark.session import bounded_broadcast
 from waymark.sources.store import HISTORY_DATASET
 
 # Coordinates at or above this value mean "no fix" in FIT and TCX files.
@@ -44,7 +43,7 @@ def mask_sentinels(df: DataFrame, filetype_col: str = "filetype", limit: float =
 
 def mask_invalid_coords(points: DataFrame, files: DataFrame) -> DataFrame:
     """Stored samples with sentinel fixes of FIT and TCX files turned into missing fixes."""
-    types = bounded_broadcast(files.select("fid", "filetype"))
+    types = files.select("fid", "filetype")
     joined = points.select("fid", "time", "X_LON", "Y_LAT").join(types, "fid", "left")
     return mask_sentinels(joined).select("fid", "time", "X_LON", "Y_LAT")
 
@@ -57,7 +56,7 @@ def project_mercator(points: DataFrame) -> DataFrame:
 def without_history(points: DataFrame, files: DataFrame) -> DataFrame:
     """Drop samples of location-history imports (kept out of per-file track work)."""
     hist = files.filter(F.col("dataset") == HISTORY_DATASET).select("fid")
-    return points.join(bounded_broadcast(hist), "fid", "left_anti")
+    return points.join(hist, "fid", "left_anti")
 
 
 def step_kinematics(points: DataFrame, chunk_seconds: int = 86400, dedupe: bool = False) -> DataFrame:
@@ -121,7 +120,7 @@ def track_lines(points: DataFrame, files: DataFrame) -> DataFrame:
     collect, so the collect sees each point once.
     """
     keep = files.filter(~F.coalesce(F.col("dataset") == HISTORY_DATASET, F.lit(False))).select("fid")
-    pts = points.filter(is_located()).select("fid", *ORDER).join(bounded_broadcast(keep), "fid", "left_semi")
+    pts = points.filter(is_located()).select("fid", *ORDER).join(keep, "fid", "left_semi")
     uniq = pts.distinct()
     lines = uniq.groupBy("fid").agg(F.array_sort(F.collect_list(F.struct(*ORDER))).alias("line"))
     return lines.select("fid", F.size("line").cast("bigint").alias("n_points"), "line")

@@ -128,7 +128,8 @@ def normalised_samples(uploads: DataFrame, rows: DataFrame | None = None) -> Dat
 def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of: dt.datetime = AS_OF,
                      newest: int = 70, sample: int = 70, seed: int = 42) -> DataFrame:
     """One incremental ingest run into ``store``; returns the rows, files, days and variables added."""
-    st = Store(prepare(spark), store)
+    sink.recover(prepare(spark), store)
+    st = Store(spark, store)
     before_files = st.files
     # The totals are taken before anything is written, since the writes replace files they were read from.
     before = stage(spark, store_totals(sink.read_points(spark, store).drop("year"), before_files), "before")
@@ -145,7 +146,8 @@ def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of:
     samples = stage(spark, normalised_samples(batch_uploads, parsed), "samples")
     unpacked = landing_src.unpack_archives(batch_uploads)
     with_samples = cands.join(samples.select("file").distinct(), "file", "left_semi")
-    new_files = stage(spark, register(with_samples, unpacked, before_files, as_of), "new-files")
+    taken = before_files.select("fid").union(sink.read_points(spark, store).select("fid"))
+    new_files = stage(spark, register(with_samples, unpacked, taken, as_of), "new-files")
 
     pts = samples.join(new_files.select("fid", "file", "filetype"), "file").drop("file", "seq")
     # A batch without any fix has its coordinate columns pruned; the derived columns still need them.
@@ -153,7 +155,7 @@ def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of:
     pts = mask_sentinels(pts)
     pts = with_mercator(pts)
     pts = step_kinematics(pts).drop("filetype")
-    sink.upsert_years(spark, store, pts)
+    sink.append_points(spark, store, pts)
     counts = samples.groupBy("file").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("X_LON").isNotNull() & F.col("Y_LAT").isNotNull()).alias("locations"),

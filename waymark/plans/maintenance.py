@@ -56,7 +56,8 @@ def year_summary(points: DataFrame) -> DataFrame:
 
 def delete_files(spark: SparkSession, store: str, fids: DataFrame | None = None) -> DataFrame:
     """Delete files (default: those on the store's drop list) from samples and files; summarise what remains."""
-    st = Store(prepare(spark), store)
+    sink.recover(prepare(spark), store)
+    st = Store(spark, store)
     if fids is None:
         fids = st.files.join(st.drop_list.select("file").distinct(), "file", "left_semi").select("fid")
     sink.delete_fids(spark, store, stage(spark, fids.select("fid"), "fids"))
@@ -80,15 +81,15 @@ def import_location_history(spark: SparkSession, store: str, history: DataFrame,
                             source_mtime, source_hash: str) -> DataFrame:
     """Replace the previous history import in ``store`` with the gap-filling rows of ``history``.
 
-    Order: stage the new rows, remove the previous import's samples and file
-    row, append the new samples, then register the one new file row.
+    Order: undo a stopped run, stage the new rows, append them, register their one
+    file row, then remove the previous import. Stopped anywhere, a rerun ends in the same store.
     """
-    files = spark.read.parquet(table_path(store, FILES))
+    sink.recover(spark, store)
+    files = spark.read.option("mergeSchema", "true").parquet(table_path(store, FILES))
     points = sink.read_points(spark, store).drop("year")
     rows = stage(spark, asof.import_history(history, points, files), "history")
-    old = files.filter(F.col("dataset") == HISTORY_DATASET).select("fid")
-    sink.delete_fids(spark, store, stage(spark, old, "old-history"))
-    sink.upsert_years(spark, store, rows)
+    old = stage(spark, files.filter(F.col("dataset") == HISTORY_DATASET).select("fid"), "old-history")
+    sink.append_points(spark, store, rows)
     fid = rows.select("fid").limit(1)
     row = fid.select(
         "fid", F.lit(source_file).alias("file"), F.lit(source_mtime).cast("timestamp").alias("filemtime"),
@@ -96,6 +97,7 @@ def import_location_history(spark: SparkSession, store: str, history: DataFrame,
         F.lit(source_hash).alias("filehash"), F.lit(HISTORY_DATASET).alias("dataset"),
     )
     sink.append_evolving(spark, row, table_path(store, FILES))
+    sink.delete_fids(spark, store, old)
     return rows
 
 

@@ -1,9 +1,8 @@
 """Session helpers shared by every job.
 
 All instants in the store are UTC, so every job pins the session time zone to
-UTC before it builds a plan. Small side tables are broadcast only after their
-row count has been checked against a limit; above it the join falls back to a
-regular shuffle join.
+UTC before it builds a plan. Which side of a join is broadcast is left to
+Spark, which decides by size.
 """
 
 from __future__ import annotations
@@ -12,11 +11,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side table (rows) that a job broadcasts on purpose.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs rely on: UTC instants and adaptive execution."""
@@ -26,28 +20,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def bounded_broadcast(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit_rows`` rows, else return it unchanged.
-
-    The count is one cheap job over a small control table; a table that has
-    grown past the limit is joined by shuffle instead of being shipped to
-    every task.
-    """
-    if df.count() <= limit_rows:
-        return F.broadcast(df)
-    return df
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. When it
-    is unset (a local session) a fresh folder under the system temp area is
-    created and recorded in the session so later calls agree.
+    On a cluster this setting must name storage every executor can reach; that
+    it is unset is an error there. A local session gets a fresh folder under the
+    system temp area, which is recorded so later calls agree.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="waymark-ckpt-")

@@ -8,15 +8,16 @@ Spark's own modes only:
   (``mergeSchema``), shared columns are cast to their stored types first;
 * rewrites of some years use dynamic partition overwrite, so untouched years
   are never rewritten; a year whose rows are all deleted is overwritten with
-  no rows, leaving a data-less partition that reads as empty;
+  no rows, and the folder that this leaves is removed;
 * rows that a rewrite reads from its own target are first written to a
   staging table under ``spark.checkpoint.dir`` (a shared folder on a
   cluster), which also cuts the lineage, so a lost executor recomputes from
   the staged copy rather than from partitions being replaced.
 
 Every rewrite is idempotent: rerunning it after a stop finds nothing more to
-change. Samples are written before file rows and file rows are removed after
-samples, so a stop leaves at worst orphan samples that the next run removes.
+change. An append notes its file ids first, then writes the samples, then the
+file rows. ``recover`` removes noted samples that got no file row, and
+completes a file table whose replacement was stopped.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from waymark.session import stage
 from waymark.sources.store import FAILED, FILES, POINTS, table_path
 
 CODEC = "zstd"
+PENDING = "pending_files"  # ids of the last append, noted before its samples are written
+FILES_COPY = "track_files_copy"  # the whole new file table while it replaces the old one
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +41,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has just written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def replace_files(spark: SparkSession, store: str, kept: DataFrame) -> None:
+    """Replace the file table. A complete copy stands beside it until the new table is whole."""
+    copy = table_path(store, FILES_COPY)
+    kept.write.mode("overwrite").option("compression", CODEC).parquet(copy)
+    spark.read.parquet(copy).write.mode("overwrite").option("compression", CODEC).parquet(table_path(store, FILES))
+    _remove(spark, copy)
+
+
+def append_points(spark: SparkSession, store: str, rows: DataFrame) -> None:
+    """Append new samples; stored rows stay as they are. Their file rows must follow."""
+    rows = stage(spark, with_year(rows), "new-points")
+    rows.select("fid").distinct().write.mode("overwrite").parquet(table_path(store, PENDING))
+    append_evolving(spark, rows, table_path(store, POINTS), ["year"])
+
+
+def recover(spark: SparkSession, store: str) -> None:
+    """Undo what a stopped run left half done. Without such a run nothing changes."""
+    files, copy, pending = (table_path(store, t) for t in (FILES, FILES_COPY, PENDING))
+    if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{files}/_SUCCESS"):
+        spark.read.parquet(copy).write.mode("overwrite").option("compression", CODEC).parquet(files)
+    if path_exists(spark, f"{pending}/_SUCCESS"):
+        known = spark.read.option("mergeSchema", "true").parquet(files).select("fid")
+        lost = stage(spark, spark.read.parquet(pending).join(known, "fid", "left_anti"), "lost")
+        if lost.limit(1).count():
+            delete_fids(spark, store, lost)
+
+
 def read_points(spark: SparkSession, store: str) -> DataFrame:
     """The stored samples with every column ever appended (``mergeSchema``)."""
     return spark.read.option("mergeSchema", "true").parquet(table_path(store, POINTS))
@@ -100,6 +136,7 @@ def replace_years(spark: SparkSession, store: str, survivors: DataFrame, touched
             if y not in kept_years:
                 part = f"{target}/year={'__HIVE_DEFAULT_PARTITION__' if y is None else y}"
                 empty.write.mode("overwrite").option("compression", CODEC).parquet(part)
+                _remove(spark, part)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -119,10 +156,9 @@ def delete_fids(spark: SparkSession, store: str, fids: DataFrame) -> list:
         survivors = in_years.join(fids, "fid", "left_anti")
         replace_years(spark, store, survivors, touched)
     files_path = table_path(store, FILES)
-    files = spark.read.parquet(files_path)
+    files = spark.read.option("mergeSchema", "true").parquet(files_path)
     if files.join(fids, "fid", "left_semi").limit(1).count():
-        kept = stage(spark, files.join(fids, "fid", "left_anti"), "files")
-        kept.write.mode("overwrite").option("compression", CODEC).parquet(files_path)
+        replace_files(spark, store, files.join(fids, "fid", "left_anti"))
     return touched
 
 

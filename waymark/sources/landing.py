@@ -77,8 +77,8 @@ def unpack_one(path: str, ext, content: bytes):
     if ext == "zip":
         try:
             with zipfile.ZipFile(io.BytesIO(content)) as z:
-                names = [i.filename for i in z.infolist() if not i.is_dir()]
-                if len(names) != 1:
+                names = z.namelist()
+                if len(names) != 1 or names[0].endswith("/"):
                     return None, None, "members", None, None
                 payload = z.read(names[0])
         except Exception:

@@ -54,11 +54,11 @@ class Store:
 
     @property
     def files(self) -> DataFrame:
-        return self.table(FILES)
+        return self.table(FILES, merge_schema=True)
 
     @property
     def points(self) -> DataFrame:
-        return self.table(POINTS)
+        return self.table(POINTS, merge_schema=True)
 
     @property
     def landing(self) -> DataFrame:
