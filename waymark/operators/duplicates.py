@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.paths import activity_key, base_name
+from waymark.operators.components import connected_components
 from waymark.sources.store import GARMIN_ORIGINAL, GC_IMPORTS, HISTORY_DATASET
 
 # Interval joins replicate each range over the buckets it spans; one hour keeps
@@ -263,3 +264,35 @@ def identical_tracks(files: DataFrame, points: DataFrame, as_of: dt.datetime, da
         F.coalesce(F.col("h_a") == F.col("h_b"), F.lit(False)).alias("same_hash"),
         F.coalesce(F.col("_same"), F.lit(False)).alias("same_track"),
     )
+
+
+def duplicate_links(spark: SparkSession, files: DataFrame, points: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``a, b``: files that some check holds for the same recording. Files with one hash are all linked to the smallest."""
+    hashed = hash_duplicates(files, points, as_of)
+    least = hashed.groupBy("filehash").agg(F.min("fid").alias("a"))
+    same_bytes = hashed.join(least, "filehash").select("a", F.col("fid").alias("b"))
+    twins = same_day_duplicates(files, points).select("gpx_fid", "fit_fid")
+    keyed = same_key_duplicates(files, points).select("gpx_fid", "fit_fid")
+    tracks = identical_tracks(files, points, as_of).filter("same_track").select("fid_a", "fid_b")
+    return same_bytes.union(twins).union(keyed).union(tracks).filter("a <> b").distinct()
+
+
+def cleanup_plan(spark: SparkSession, files: DataFrame, points: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``fid, file, group_id, n_files, keep``: the groups of linked files, with the one to keep of each.
+
+    A file from outside the device archive is kept before one from it, then a FIT file, then the one with most samples,
+    then the smallest ``fid``. Files without a link have no row.
+    """
+    groups = connected_components(spark, duplicate_links(spark, files, points, as_of))
+    rows = points.groupBy("fid").agg(F.count("*").alias("rows"))
+    found = groups.withColumnRenamed("node", "fid").join(files, "fid").join(rows, "fid", "left")
+    rank = F.struct(
+        F.coalesce(F.col("dataset") == GARMIN_ORIGINAL, F.lit(False)).alias("archived"),
+        (~F.coalesce(F.col("filetype") == "fit", F.lit(False))).alias("other_type"),
+        (-F.coalesce("rows", F.lit(0))).alias("fewer"),
+        "fid",
+    )
+    best = found.groupBy("root").agg(F.count("*").alias("n_files"), F.min(rank).alias("best"))
+    return found.join(best, "root").select(
+        "fid", "file", F.col("root").alias("group_id"), "n_files", (F.col("best.fid") == F.col("fid")).alias("keep")
+    )

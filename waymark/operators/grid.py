@@ -72,17 +72,21 @@ def snap(value, res):
 BIN_KEYS = ["Resolution", "dataset", "X", "Y", "time", "Sport"]
 
 
-def binned_points(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
-    """Every grid point at every resolution: ``Resolution, dataset, X, Y, time, Sport`` before deduplication."""
+def binned_points(gp: DataFrame, resolutions=ALL_RESOLUTIONS, carry=()) -> DataFrame:
+    """Every grid point at every resolution: ``Resolution, dataset, X, Y, time, Sport`` before deduplication.
+
+    Columns named in ``carry`` stay, after the others.
+    """
     r = F.explode(resolution_array(resolutions)).alias("r")
     t = F.unix_seconds("time")
-    return gp.select("X", "Y", "dataset", "Sport", t.alias("t"), r).select(
+    return gp.select("X", "Y", "dataset", "Sport", *carry, t.alias("t"), r).select(
         F.col("r.Resolution").alias("Resolution"),
         "dataset",
         snap(F.col("X"), F.col("r.Resolution")).alias("X"),
         snap(F.col("Y"), F.col("r.Resolution")).alias("Y"),
         F.timestamp_seconds(bucket_start_seconds(F.col("t"), F.col("r.w"), F.col("r.p"))).alias("time"),
         "Sport",
+        *carry,
     )
 
 

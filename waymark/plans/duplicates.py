@@ -66,6 +66,12 @@ def identical_tracks(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.identical_tracks(st.files, st.points, AS_OF)
 
 
+def source_cleanup_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of files that hold one recording, with the file to keep; nothing is removed."""
+    st = _store(spark, root)
+    return duplicates.cleanup_plan(spark, st.files, st.points, AS_OF)
+
+
 # DuckDB statements stating the results of the jobs above over views named like the tables.
 SUPERSEDED_FILES_SQL = """
 SELECT f.fid, f.file, f.filemtime FROM track_files f
@@ -175,3 +181,22 @@ FROM pairs
 LEFT JOIN track_files fa ON fa.fid = fid_a LEFT JOIN track_files fb ON fb.fid = fid_b
 LEFT JOIN tl la ON la.fid = fid_a LEFT JOIN tl lb ON lb.fid = fid_b
 """
+
+SOURCE_CLEANUP_PLAN_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT a.fid AS a, b.fid AS b FROM ({HASH_DUPLICATES_SQL}) a JOIN ({HASH_DUPLICATES_SQL}) b USING (filehash)
+  UNION SELECT gpx_fid, fit_fid FROM ({SAME_DAY_DUPLICATES_SQL})
+  UNION SELECT gpx_fid, fit_fid FROM ({SAME_KEY_DUPLICATES_SQL})
+  UNION SELECT fid_a, fid_b FROM ({IDENTICAL_TRACKS_SQL}) WHERE same_track
+),
+both_ways AS MATERIALIZED (SELECT a, b FROM links WHERE a <> b UNION SELECT b, a FROM links WHERE a <> b),
+reach(fid, other) AS (
+  SELECT a, a FROM both_ways UNION SELECT r.fid, l.b FROM reach r JOIN both_ways l ON l.a = r.other
+),
+g AS (SELECT fid, min(other) AS group_id, count(*) AS n_files FROM reach GROUP BY fid),
+n AS (SELECT fid, count(*) AS n FROM track_points GROUP BY fid)
+SELECT fid, file, group_id, n_files, row_number() OVER (
+  PARTITION BY group_id ORDER BY coalesce(dataset = 'Garmin Original', false), coalesce(filetype = 'fit', false) DESC,
+  coalesce(n, 0) DESC, fid) = 1 AS keep
+FROM g JOIN track_files USING (fid) LEFT JOIN n USING (fid)
+"""

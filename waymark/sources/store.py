@@ -21,6 +21,9 @@ FAILED = "failed_files"
 DROP_LIST = "drop_list"
 MONITORING_HR = "monitoring_hr"
 MONITORING_RR = "monitoring_rr"
+OWNERS = "file_owners"
+LISTING = "store_listing"
+SENSOR_UPLOADS = "sensor_uploads"
 
 # Dataset labels.
 GPX_REPO = "GPX repo"
@@ -88,6 +91,18 @@ class Store:
     def drop_list(self) -> DataFrame:
         return self.table(DROP_LIST)
 
+    @property
+    def owners(self) -> DataFrame:
+        return self.table(OWNERS)
+
+    @property
+    def listing(self) -> DataFrame:
+        return self.table(LISTING)
+
+    @property
+    def sensor_uploads(self) -> DataFrame:
+        return self.table(SENSOR_UPLOADS)
+
 
 def read_control_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A control table (failure ledger, drop list, ignore list, waypoints, flagged cells).
