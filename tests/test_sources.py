@@ -194,7 +194,7 @@ def test_normalize_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = {r.name: (r.column, r.status) for r in normalize.normalize_names(df).collect()}
     assert got["RMSSD.ms"] == ("RMSSD", "ok")
-    assert got["Distance"] == ("Distance_1", "ok") and got["distance"] == ("distance_2", "ok")
+    assert got["Distance"] == ("Distance_1", "ok") and got["distance"] == ("Distance_2", "ok")
     assert got["heart_rate"] == ("HR", "ok") and got["Notes."] == ("Notes", "ok")
     assert got["Spike Time"] == ("Spike_Time", "ok")
     assert got["Performance.Condition"] == ("Activity_Performance_Condition", "ok")

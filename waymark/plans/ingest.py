@@ -125,20 +125,9 @@ def normalised_samples(uploads: DataFrame, rows: DataFrame | None = None) -> Dat
     return normalize.cast_channels(profile.clean_strings(wide)).drop("year")
 
 
-def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of: dt.datetime = AS_OF,
-                     newest: int = 70, sample: int = 70, seed: int = 42) -> DataFrame:
-    """One incremental ingest run into ``store``; returns the rows, files, days and variables added."""
-    sink.recover(prepare(spark), store)
-    st = Store(spark, store)
-    before_files = st.files
-    # The totals are taken before anything is written, since the writes replace files they were read from.
-    before = stage(spark, store_totals(sink.read_points(spark, store).drop("year"), before_files), "before")
-    manifest = catalog.scan_manifest(uploads.select("path", "modificationTime", "length"))
-    cands = catalog.batch_candidates(manifest, before_files, st.failed)
-    batch = catalog.select_batch(cands, newest, sample, seed).select("file")
-    cands = stage(spark, cands.join(batch, "file", "left_semi"), "batch")
-    if cands.limit(1).count() == 0:
-        return ingest_delta(before, before)
+def save_batch(spark: SparkSession, store: str, cands: DataFrame, uploads: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Append the samples and file rows of the uploads ``cands`` names; returns those that failed, with the reason."""
+    before_files = Store(spark, store).files
     batch_uploads = uploads.join(cands.select(F.col("file").alias("path")), "path", "left_semi")
 
     # Parse the batch once: the samples and the failure ledger both read these rows.
@@ -163,9 +152,103 @@ def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of:
     )
     sink.append_evolving(spark, new_files.join(counts, "file", "left"), table_path(store, FILES))
 
-    ledger = update_ledger(st.failed, failures(cands, batch_uploads, parsed))
-    sink.write_table(spark, ledger, table_path(store, FAILED))
+    return failures(cands, batch_uploads, parsed)
+
+
+def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of: dt.datetime = AS_OF,
+                     newest: int = 70, sample: int = 70, seed: int = 42) -> DataFrame:
+    """One incremental ingest run into ``store``; returns the rows, files, days and variables added."""
+    sink.recover(prepare(spark), store)
+    st = Store(spark, store)
+    before_files = st.files
+    # The totals are taken before anything is written, since the writes replace files they were read from.
+    before = stage(spark, store_totals(sink.read_points(spark, store).drop("year"), before_files), "before")
+    manifest = catalog.scan_manifest(uploads.select("path", "modificationTime", "length"))
+    cands = catalog.batch_candidates(manifest, before_files, st.failed)
+    batch = catalog.select_batch(cands, newest, sample, seed).select("file")
+    cands = stage(spark, cands.join(batch, "file", "left_semi"), "batch")
+    if cands.limit(1).count() == 0:
+        return ingest_delta(before, before)
+    failed = save_batch(spark, store, cands, uploads, as_of)
+    sink.write_table(spark, update_ledger(st.failed, failed), table_path(store, FAILED))
 
     after_points = sink.read_points(spark, store).drop("year")
     after_files = spark.read.option("mergeSchema", "true").parquet(table_path(store, FILES))
     return ingest_delta(before, store_totals(after_points, after_files))
+
+
+def retry_outcomes(spark: SparkSession, st: Store, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``file, outcome, n_rows`` for every file on the ledger, and the candidates ``file, filemtime, dataset`` tried again."""
+    ledger = st.failed.select("file").distinct()
+    there = uploads.join(ledger.select(F.col("file").alias("path")), "path", "left_semi")
+    manifest = catalog.scan_manifest(there.select("path", "modificationTime", "length"))
+    cands = stage(spark, catalog.batch_candidates(manifest, st.files, st.failed.limit(0)), "retried")
+    tried = there.join(cands.select(F.col("file").alias("path")), "path", "left_semi")
+    rows = stage(spark, sources.reader_rows(tried).select("file", "time"), "retried-rows")
+    failed = failures(cands, tried, rows).select("file", F.lit(True).alias("_failed"))
+    outcome = (
+        F.when(F.col("_there").isNull(), "gone").when(F.col("_tried").isNull(), "skipped")
+        .when(F.col("_failed"), "failed").otherwise("recovered")
+    )
+    judged = (
+        ledger.join(there.select(F.col("path").alias("file"), F.lit(True).alias("_there")).distinct(), "file", "left")
+        .join(cands.select("file", F.lit(True).alias("_tried")).distinct(), "file", "left")
+        .join(failed.distinct(), "file", "left")
+        .join(rows.groupBy("file").count(), "file", "left")
+        .select("file", outcome.alias("outcome"), F.coalesce("count", F.lit(0)).alias("n"))
+    )
+    n_rows = F.when(F.col("outcome") == "recovered", F.col("n")).otherwise(0).cast("bigint").alias("n_rows")
+    return judged.select("file", "outcome", n_rows), cands
+
+
+def retry_failed_uploads(spark: SparkSession, store: str, uploads: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Try every upload on the ledger of ``store`` again; those that now parse are stored and leave the ledger.
+
+    The ledger is written last. After a stop in between, the next run finds the files stored and skips them; their
+    ledger rows then stay, without effect.
+    """
+    sink.recover(prepare(spark), store)
+    st = Store(spark, store)
+    outcomes, cands = retry_outcomes(spark, st, uploads)
+    outcomes = stage(spark, outcomes, "outcomes")
+    recovered = outcomes.filter("outcome = 'recovered'")
+    if recovered.limit(1).count():
+        save_batch(spark, store, stage(spark, cands.join(recovered, "file", "left_semi"), "recovered"), uploads, as_of)
+        sink.write_table(spark, st.failed.join(recovered, "file", "left_anti"), table_path(store, FAILED))
+    return outcomes
+
+
+def split_batch(rows: DataFrame, uploads: DataFrame, files: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """File rows and distinct samples of a parsed batch ``file, time, X_LON, Y_LAT, channels``.
+
+    New file ids lie above those of ``files``. Both tables name the same ids.
+    """
+    spark = rows.sparkSession
+    # Spark compares arrays but not maps, so the channels are compared as sorted entries.
+    flat = rows.withColumn("channels", F.array_sort(F.map_entries("channels")))
+    counted = flat.groupBy("file", "time", "X_LON", "Y_LAT", "channels").agg(F.count("*").alias("_n"))
+    counted = stage(spark, counted, "distinct-samples")
+    per_file = counted.groupBy("file").agg(
+        F.sum("_n").alias("records"),
+        F.sum(F.when(F.col("X_LON").isNotNull() & F.col("Y_LAT").isNotNull(), F.col("_n")).otherwise(0)).alias("locations"),
+        F.min("time").alias("filedatastart"), F.max("time").alias("filedataend"), F.count("*").alias("samples"),
+    )
+    manifest = catalog.scan_manifest(uploads.select("path", "modificationTime", "length"))
+    cands = manifest.select("file", "filemtime", catalog.dataset_of("file").alias("dataset")).join(per_file, "file", "left_semi")
+    new = stage(spark, register(cands, landing_src.unpack_archives(uploads), files, as_of), "split-files")
+    samples = counted.join(new.select("file", "fid"), "file").select(
+        "fid", "time", "X_LON", "Y_LAT", F.map_from_entries("channels").alias("channels")
+    )
+    return new.join(per_file, "file").select(*new.columns, *per_file.columns[1:]), samples
+
+
+def split_tables(spark: SparkSession, root: str, samples_path: str | None = None) -> DataFrame:
+    """File rows of the sensor uploads; their distinct samples are written to ``samples_path``, a new path, when given."""
+    st = Store(prepare(spark), root)
+    files, samples = split_batch(sources.channel_rows(st.sensor_uploads), st.sensor_uploads, st.files, AS_OF)
+    if samples_path is not None:
+        samples.write.parquet(samples_path)
+    return files.select(
+        "fid", "file", "filemtime", "parsed", "filetype", "filehash", "dataset", "records", "locations",
+        "filedatastart", "filedataend", "samples",
+    )

@@ -19,6 +19,8 @@ from waymark.sources.store import GC_ACTIVITIES, Store
 
 CORE_COLUMNS = ["file", "seq", "time", "X_LON", "Y_LAT", "ALT", "HR", "CAD", "TEMP", "source",
                 "Name", "Sport", "SubSport", "Device", "extras"]
+# Channels that have a column of their own in that layout.
+CORE_CHANNELS = ["ALT", "HR", "CAD", "TEMP"]
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
@@ -77,11 +79,11 @@ def reader_rows(uploads: DataFrame) -> DataFrame:
     g = xmltracks.gpx_points(landing.payloads(uploads, "gpx", u))
     f = fit.fit_samples(landing.payloads(uploads, "fit", u))
     r = ride.ride_samples(ride_payloads(uploads, u))
-    return g.unionByName(f, allowMissingColumns=True).unionByName(r, allowMissingColumns=True)
+    return g.unionByName(f, allowMissingColumns=True).unionByName(r, allowMissingColumns=True).drop("channels")
 
 
 def parsed_uploads(uploads: DataFrame) -> DataFrame:
-    """All samples of the uploads in the core layout, ride side series and overrides merged into ``extras``."""
+    """All samples of the uploads in the core layout; ``extras`` holds all other channels, side series and overrides."""
     u = unpacked_once(uploads)
     payloads = ride_payloads(uploads, u)
     samples = ride.ride_samples(payloads)
@@ -95,9 +97,30 @@ def parsed_uploads(uploads: DataFrame) -> DataFrame:
     g = xmltracks.gpx_points(landing.payloads(uploads, "gpx", u))
     f = fit.fit_samples(landing.payloads(uploads, "fit", u))
     out = g.unionByName(f, allowMissingColumns=True).unionByName(rides, allowMissingColumns=True)
+    out = out.withColumns({c: F.coalesce(F.col(c), F.col("channels")[c]) for c in CORE_CHANNELS})
+    none = F.create_map().cast("map<string,string>")
+    more = F.map_filter(F.coalesce("channels", none.cast("map<string,double>")), lambda k, v: v.isNotNull() & ~k.isin(*CORE_CHANNELS))
+    other = F.map_filter(F.coalesce("extras", none), lambda k, v: ~F.array_contains(F.map_keys(more), k))
+    out = out.withColumn("extras", F.map_concat(other, more.cast("map<string,string>")))
     return out.select(*[F.col(c) if c in out.columns else F.lit(None).alias(c) for c in CORE_COLUMNS])
 
 
+def channel_rows(uploads: DataFrame) -> DataFrame:
+    """``file, time, X_LON, Y_LAT, channels`` of every sample; files with an untimed sample give none."""
+    u = unpacked_once(uploads)
+    rides = ride_payloads(uploads, u)
+    r = ride.add_xdata_channels(ride.ride_samples(rides), ride.ride_xdata(rides))
+    g = xmltracks.gpx_points(landing.payloads(uploads, "gpx", u)).select(*r.columns)
+    f = fit.fit_samples(landing.payloads(uploads, "fit", u)).select(*r.columns)
+    kept, _ = normalize.drop_untimed_files(stage(uploads.sparkSession, g.union(f).union(r), "channels"))
+    return kept.withColumn("channels", normalize.named_channels(F.col("channels")))
+
+
+def ingest_sensor_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Every sample of the sensor uploads with all its channels."""
+    return channel_rows(Store(prepare(spark), root).sensor_uploads)
+
+
 def drop_untimed_files(spark: SparkSession, root: str) -> DataFrame:
     """Files removed from the parsed batch because a sample has no time, with their row counts."""
     _, dropped = normalize.drop_untimed_files(reader_rows(_landing(spark, root)))

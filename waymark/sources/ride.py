@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 RIDE_KEYS = ["STARTTIME", "RECINTSECS", "DEVICETYPE", "IDENTIFIER", "OVERRIDES", "TAGS", "SAMPLES", "XDATA", "INTERVALS"]
 # Keys that are not header fields.
 NESTED_KEYS = ["OVERRIDES", "TAGS", "SAMPLES", "XDATA", "INTERVALS"]
+# Sample keys that are no channel.
+PLACE_KEYS = ["SECS", "LAT", "LON"]
 # Tags that repeat what the file already says.
 DROPPED_TAGS = ["Month", "Weekday", "Year", "Filename", "Athlete"]
 
@@ -68,7 +70,7 @@ def ride_extras(ride: F.Column) -> F.Column:
 
 
 def ride_samples(payloads: DataFrame) -> DataFrame:
-    """Accepted rides as sample rows ``file, seq, time, HR, X_LON, Y_LAT, extras``.
+    """Accepted rides as sample rows ``file, seq, time, HR, X_LON, Y_LAT, extras, channels``.
 
     A ride without samples gives one row at its start time.
     """
@@ -88,12 +90,16 @@ def ride_samples(payloads: DataFrame) -> DataFrame:
         F.col("s")["LON"].try_cast("double").alias("X_LON"),
         F.col("s")["LAT"].try_cast("double").alias("Y_LAT"),
         "extras",
+        F.transform_values(
+            F.map_filter(F.coalesce("s", F.create_map().cast("map<string,string>")), lambda k, v: ~k.isin(*PLACE_KEYS)),
+            lambda k, v: v.try_cast("double"),
+        ).alias("channels"),
     )
 
 
 def read_ride_json(payloads: DataFrame) -> DataFrame:
     """``file, time, HR, X_LON, Y_LAT, extras`` of accepted rides."""
-    return ride_samples(payloads).drop("seq")
+    return ride_samples(payloads).drop("seq", "channels")
 
 
 def ride_overrides(payloads: DataFrame) -> DataFrame:
@@ -162,3 +168,11 @@ def merge_xdata(samples: DataFrame, xdata: DataFrame) -> DataFrame:
                                                       F.coalesce(F.col("_x"), F.create_map().cast("map<string,string>"))))
         .otherwise(extras),
     ).drop("_x")
+
+
+def add_xdata_channels(samples: DataFrame, xdata: DataFrame) -> DataFrame:
+    """``file, time, X_LON, Y_LAT, channels`` with side series as channels; their times without a sample become rows."""
+    series = xdata.groupBy("file", "time").agg(F.map_from_entries(F.collect_list(F.struct("series", "value"))).alias("_x"))
+    none = F.create_map().cast("map<string,double>")
+    both = F.map_concat(F.coalesce("channels", none), F.coalesce("_x", none))
+    return samples.join(series, ["file", "time"], "full").select("file", "time", "X_LON", "Y_LAT", both.alias("channels"))
