@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import os
 
+from pyspark.sql import functions as F
+
 from waymark.operators import names
 from waymark.plans import profile
 
@@ -34,3 +36,13 @@ def test_similar_names_equals_brute_force(spark, data_root):
         want |= {(metric, a, b, round(d, 9)) for d, a, b in scored if d <= bound}
     got = {(r.metric, r.a, r.b, round(r.distance, 9)) for r in profile.similar_names(spark, root).collect()}
     assert got == want
+
+
+def test_files_that_hold_aliases_are_named(spark):
+    rows = [(1, "2024-01-01", 1.0, None), (1, "2024-05-01", 2.0, None), (1, "2025-01-01", 2.0, 3.0), (2, "2025-01-01", None, 3.0)]
+    points = spark.createDataFrame(rows, "fid long, time string, `RMSSD.ms` double, RMSSD double").withColumn(
+        "time", F.col("time").cast("timestamp"))
+    files = spark.createDataFrame([(1, "/a.json")], "fid long, file string")
+    found = sorted(map(tuple, names.alias_files(points, files).collect()))
+    assert found == [("RMSSD", "RMSSD.ms", 1, "/a.json", 2024), ("RMSSD", "RMSSD.ms", 1, "/a.json", 2025)]
+    assert names.alias_files(points.drop("RMSSD.ms"), files).count() == 0

@@ -156,3 +156,15 @@ def synonym_audit(df: DataFrame, pairs=SYNONYM_PAIRS) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def alias_files(df: DataFrame, files: DataFrame, pairs=SYNONYM_PAIRS) -> DataFrame:
+    """``canonical, alias, fid, file, year``: the stored files, by year, that still hold values under an alias."""
+    held = [
+        F.when(F.col(f"`{a}`").isNotNull(), F.struct(F.lit(c).alias("canonical"), F.lit(a).alias("alias")))
+        for c, a in pairs
+        if a in df.columns and a.lower() != c.lower()
+    ]
+    found = F.array_compact(F.array(*held)) if held else F.array().cast("array<struct<canonical:string,alias:string>>")
+    rows = df.select("fid", F.year("time").alias("year"), F.explode(found).alias("p")).distinct()
+    return rows.join(files.select("fid", "file"), "fid", "left").select("p.canonical", "p.alias", "fid", "file", "year")
