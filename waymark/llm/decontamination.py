@@ -30,7 +30,7 @@ MIN_SCORE = 0.7  # of the score that the item gives itself
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8  # of the item's word runs
 MIN_ANSWER = 0.5  # of the answer's words
-SEGMENT_WORDS = 64  # longer items are indexed in parts of this length
+SEGMENT_WORDS = 64  # longer items are indexed in equal parts of at most this length
 BLOCK = 16
 MAX_INDEX_WORDS = 5_000_000
 _WORD = re.compile(r"[^\W_]+")
@@ -68,8 +68,9 @@ class Index:
             words = normal_words(text)
             self.runs.append(shingles(words))
             self.answers.append(set(normal_words(question_and_answer(text)[1])))
-            for i in range(0, len(words), SEGMENT_WORDS):
-                segments.append(Counter(words[i : i + SEGMENT_WORDS]))
+            parts = -(-len(words) // SEGMENT_WORDS)
+            for i in range(parts):  # of equal length: a part of a few words would match anywhere
+                segments.append(Counter(words[i * len(words) // parts : (i + 1) * len(words) // parts]))
                 self.owner.append(at)
         if not segments:
             return
@@ -163,25 +164,32 @@ class Index:
                 forward(c, max(skip, doc + 1))
 
     def matches(self, text: str | None) -> list[tuple[int, float, float]]:
-        """``(item_id, overlap, answer_overlap)`` of every test item that the text contains."""
+        """``(item_id, overlap, answer_overlap)`` of every test item that the text contains.
+
+        Every passage that resembles an item is checked, and the one that holds most of it counts.
+        """
         if not self.owner:
             return []
         words, step = normal_words(text), self.longest
-        hits: dict[int, int] = {}
+        hits: dict[int, dict[int, None]] = {}
         for a in self.passages(words, MIN_SCORE):
             for s in self.search(set(words[a : a + 2 * step]), MIN_SCORE):
-                hits.setdefault(self.owner[s], a)
+                hits.setdefault(self.owner[s], {})[a] = None
         found = []
-        for at, a in sorted(hits.items()):
-            runs, answer = self.runs[at], self.answers[at]
-            reach = max(2 * step, len(self.items[at][1]))
-            here = words[max(0, a - reach) : a + 2 * reach]
-            overlap = len(runs & shingles(here, min(SHINGLE_WORDS, len(next(iter(runs)))))) / len(runs)
-            said = len(answer & set(here)) / len(answer) if answer else 1.0
-            if overlap >= MIN_OVERLAP and said >= MIN_ANSWER:
-                found.append((self.items[at][0], overlap, said))
+        for at, starts in sorted(hits.items()):
+            held = [h for h in (self.held(at, words, a) for a in starts) if h[0] >= MIN_OVERLAP and h[1] >= MIN_ANSWER]
+            if held:
+                found.append((self.items[at][0], *max(held)))
         return found
 
+    def held(self, at: int, words: list[str], a: int) -> tuple[float, float]:
+        """The shares of an item's word runs and of its answer's words that stand around word ``a``."""
+        runs, answer = self.runs[at], self.answers[at]
+        reach = max(2 * self.longest, len(self.items[at][1]))
+        here = words[max(0, a - reach) : a + 2 * reach]
+        overlap = len(runs & shingles(here, min(SHINGLE_WORDS, len(next(iter(runs)))))) / len(runs)
+        return overlap, len(answer & set(here)) / len(answer) if answer else 1.0
+
 
 def build_index(benchmark: DataFrame, max_words: int = MAX_INDEX_WORDS) -> Index:
     """Index the items ``item_id, text``; null and blank texts are left out."""
