@@ -87,6 +87,9 @@ class WordEncoder:
     """
 
     PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    # str.split also cuts at U+001C to U+001F, which are no white space to the library and have ids.
+    SEPARATORS = "\x1c\x1d\x1e\x1f"
+    WORDS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
     MOST_WORDS = 1_000_000  # kept between texts; beyond it the memory starts anew
 
     def __init__(self, tokenizer_path: str):
@@ -116,7 +119,8 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one text."""
-        words = (text or "").split()
+        text = text or ""
+        words = self.WORDS.findall(text) if any(c in text for c in self.SEPARATORS) else text.split()
         try:
             found = b"".join([self.words[w] for w in words])
         except KeyError:
