@@ -5,6 +5,9 @@ documents. A generative model estimates how accurate each voter is and which vot
 another, and turns their votes into the probability that a document is toxic. A linear classifier
 is trained on those probabilities and scores every text.
 
+Longer texts are read in overlapping windows, and the most toxic one counts. So a long clean text does not
+add up words that stand far apart, and a toxic passage counts wherever it is.
+
 Fitting uses at most ``MAX_TRAIN_ROWS`` labelled documents, chosen by a hash of their id.
 """
 
@@ -27,6 +30,7 @@ MAX_TRAIN_ROWS = 20_000
 MAX_TERMS = 600
 MINED_LEXICONS = 12
 HELD_OUT_FOLDS = 5
+WINDOW = 4000  # characters
 
 # Insult lexicons, by kind. Each is one voter.
 LEXICONS = {
@@ -44,9 +48,21 @@ PATTERNS = {
 }
 _INSULT = re.compile(PATTERNS["address"] % "|".join(" ".join(LEXICONS[k] for k in ("names", "contempt")).split()))
 _MASKED, _OUTBURST, _LETTERS = re.compile(PATTERNS["masked"]), re.compile(PATTERNS["outburst"]), re.compile(r"[^\W\d_]+")
+_GAP = re.compile(r"\W")
 START_LENGTHS = (4, 5, 6)
 
 
+def windows(text: str | None) -> list[str]:
+    """The whole text in windows of about ``WINDOW`` characters that overlap by half and cut no word."""
+    text, cuts = text or "", [0]
+    if len(text) <= WINDOW:
+        return [text]
+    while (gap := _GAP.search(text, cuts[-1] + WINDOW // 2)) is not None:
+        cuts.append(gap.start())
+    cuts.append(len(text))
+    return [text[a:b] for a, b in zip(cuts, cuts[2:])] or [text]
+
+
 def terms_of(text: str | None) -> set[str]:
     """Distinct words of a text, and the starts of its longer words, marked with ``*``."""
     words = set(_LETTERS.findall((text or "").lower()))
@@ -83,6 +99,11 @@ class Terms:
             fired.add(base + 2)
         return found, sorted(fired)
 
+    def on(self, text: str | None) -> list[int]:
+        """Numbers of all features of the text: mined terms, then fixed voters."""
+        mined, fixed = self.features(text)
+        return mined + [len(self.names) + v for v in fixed]
+
 
 FIXED_VOTERS = len(LEXICONS) + len(PATTERNS)
 
@@ -174,9 +195,8 @@ class Model:
     weights: np.ndarray
 
     def score(self, text: str | None) -> float:
-        found, fired = self.terms.features(text)
-        base = len(self.terms.names)
-        odds = self.weights[-1] + self.weights[found].sum() + self.weights[[base + v for v in fired]].sum()
+        """The score of the text's most toxic window."""
+        odds = max(self.weights[self.terms.on(w)].sum() for w in windows(text)) + self.weights[-1]
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
     def scorer(self):
@@ -239,8 +259,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int =
     width = len(terms.names) + FIXED_VOTERS
 
     def on(text: str | None) -> list[int]:
-        mined, fixed = terms.features(text)
-        return mined + [len(terms.names) + v for v in fixed]
+        """The features of the window that has most of them, as that is the one a score depends on."""
+        return max(map(terms.on, windows(text)), key=len)
 
     rows = sample.select("toxic", per_text(on, "array<int>")("text").alias("on")).toPandas()
     x = np.zeros((len(rows), width), np.float32)
