@@ -6,6 +6,9 @@ surrogate everywhere, so mentions still refer to each other, and two values of o
 the same one, without a shared table. Values that break a format's own rule (a card's check digit, an
 octet above 255) are stepped over, which keeps the permutation one-to-one. ``collisions`` checks
 that over a whole corpus.
+
+A person is found by a title or a listed given name before a capitalised word. Each part of that name is
+then replaced wherever the same text has it. Names that never stand so in a text are not found.
 """
 
 from __future__ import annotations
@@ -146,6 +149,12 @@ _FOUND = {k: re.compile(p) for k, (_, p, _, _) in KINDS.items()}
 _PERSON = re.compile(
     rf"\b(?:(?:{'|'.join(TITLES)})\b\.? (?:{_CAPITAL})(?: {_CAPITAL})?|(?:{'|'.join(n for v in GIVEN_NAMES.values() for n in v.split())}) {_CAPITAL})"
 )
+_NAME_PART = re.compile(rf"\b{_CAPITAL}")
+# Words that may follow a name with a capital, or a title, and are no part of it.
+_NO_NAMES = frozenset(
+    "The And But Or If In On At Of To For From By With As He She It They We You His Her Their This That These Those Is Was Who When Where What Why How Not No Yes After Before "
+    "Der Die Das Und Ein Eine Er Sie Es Wir Ist In Im Am Von Mit Le La Les Et Un Une Il Elle De Des Du El Los Las Una En Y Del Он Она Они Это Но Не На По".split()
+)
 _DIGIT = re.compile(r"\d")
 
 
@@ -169,7 +178,11 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
             span = m.span("v") if "v" in m.re.groupindex else m.span()
             if holds is None or holds(text[slice(*span)]):
                 found.append((*span, kind))
-    found += [(*m.span(), "person") for m in _PERSON.finditer(text)]
+    people = list(_PERSON.finditer(text))
+    found += [(*m.span(), "person") for m in people]
+    parts = {p for m in people for p in _NAME_PART.findall(m[0])} - _NO_NAMES - set(TITLES)
+    if parts:
+        found += [(*m.span(), "person") for m in _NAME_PART.finditer(text) if m[0] in parts]
     found.sort(key=lambda f: (f[0], -f[1]))
     kept, end = [], 0
     for f in found:
