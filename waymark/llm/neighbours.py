@@ -29,6 +29,7 @@ CODES = 32
 CANDIDATE_SHARE = 0.55
 TOP = 20
 BLOCK_ROWS = 8192
+QUERY_ROWS = 16_384  # queries that one task holds, about
 
 
 def k_means(points: np.ndarray, k: int, rounds: int = 12, seed: int = 5) -> np.ndarray:
@@ -72,6 +73,16 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def deal_queries(held: DataFrame, asked: DataFrame, queries: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``part``: queries are dealt over the parts, indexed vectors are copied to each.
+
+    So the queries that meet in one group stay about ``QUERY_ROWS``, however many there are.
+    """
+    parts = max(1, -(-queries // QUERY_ROWS))
+    copied = held.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return copied, asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
+
+
 def search(
     spark: SparkSession, vectors: DataFrame, queries: Column, top: int = TOP, share: float = CANDIDATE_SHARE
 ) -> DataFrame:
@@ -153,7 +164,8 @@ def search(
         whole = [np.concatenate([np.zeros(0, np.int64), *c]) for c in (asked_by, near)]
         return pd.DataFrame({"query_id": whole[0], "vec_id": whole[1], "score": columns[0]})
 
-    keys = ["row", "block"]
+    dealt, asked = deal_queries(dealt, asked, entries.filter("queried").count())
+    keys = ["row", "block", "part"]
     found = dealt.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(best, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
