@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm import decontamination, language_id, language_model, mixing, neighbours, pii, records, simhash, token_counts, toxicity
+from waymark.llm import (
+    alignment,
+    decontamination,
+    language_id,
+    language_model,
+    mixing,
+    neighbours,
+    pii,
+    records,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +80,17 @@ def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is under a hidden Markov model of the other documents."""
     return language_model.score_texts(spark, table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are in the corpus."""
+    docs = table(spark, root, "documents")
+    return alignment.alignment_digest(spark, docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its shard of sixteen nearly equal in bytes, and its slot there."""
+    placed = sharding.shard_documents(spark, table(spark, root, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
