@@ -53,3 +53,18 @@ def test_every_channel_is_kept_under_its_stored_name(spark):
 def test_a_channel_beside_its_alias_is_an_error(spark):
     with pytest.raises(Exception, match="alias"):
         sources.channel_rows(uploads(spark, {RIDE_PATH: ride("RMSSD", "RMSSD")})).collect()
+
+
+def test_value_beside_its_alias_stops_the_store_write(spark):
+    from pyspark.sql import functions as F
+
+    from waymark.operators import normalize
+
+    def widened(alias_value):
+        rows = spark.createDataFrame([("f", 120.0, {"heart_rate": alias_value})], "file string, HR double, extras map<string,string>")
+        names = normalize.normalize_names(rows.select(F.explode(F.map_keys("extras")).alias("name")))
+        return normalize.widen_extras(rows, names, normalize.infer_numeric(rows)).collect()
+
+    assert widened("120")[0].HR == 120.0
+    with pytest.raises(Exception, match="another under an alias"):
+        widened("130")

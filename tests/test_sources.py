@@ -247,3 +247,17 @@ def test_fit_developer_fields_are_skipped(spark):
     rows = fit.fit_rows("/f/dev.fit", data)
     assert [r[6] for r in rows] == [150.0, 151.0]
     assert all(r[3] is None and r[4] is None for r in rows)
+
+
+def test_fit_developer_fields_become_channels():
+    # A made-up FIT file for the test: two developers describe a field each, one named like a channel that is there already.
+    body = bytearray()
+    for developer, name in enumerate((b"heart_rate\0", b"Muscle_O2\0")):
+        body += bytes([0x40, 0, 0]) + struct.pack("<H", 206) + bytes([4, 0, 1, 2, 1, 1, 2, 2, 1, 2, 3, len(name), 7])
+        body += bytes([0x00, developer, 5, 0x84]) + name
+    body += bytes([0x61, 0, 0]) + struct.pack("<H", 20) + bytes([2, 253, 4, 0x86, 3, 1, 0x02]) + bytes([2, 5, 2, 0, 5, 2, 1])
+    body += bytes([0x01]) + struct.pack("<IBHH", 1000000000, 150, 149, 71)
+    body += bytes([0x01]) + struct.pack("<IBHH", 1000000001, 151, 0xFFFF, 72)
+    data = bytes([12, 0x20]) + struct.pack("<H", 2132) + struct.pack("<I", len(body)) + b".FIT" + bytes(body)
+    rows = fit.fit_rows("/f/own.fit", data + struct.pack("<H", fit.fit_crc(data)))
+    assert [r[-1] for r in rows] == [{"HR": 150.0, "heart_rate_2": 149.0, "Muscle_O2": 71.0}, {"HR": 151.0, "Muscle_O2": 72.0}]

@@ -25,12 +25,14 @@ def history_refresh(spark: SparkSession, root: str, store: str | None = None) ->
     With ``store`` given, the outdated imports are deleted from that store
     with their samples (only the years they touch are rewritten).
     """
+    from waymark.session import stage
+    from waymark.sinks.store import delete_fids, recover
+
+    if store is not None:
+        recover(spark, store)
     flags = duplicates.history_refresh(_store(spark, root).files)
     if store is None:
         return flags
-    from waymark.session import stage
-    from waymark.sinks.store import delete_fids
-
     staged = stage(spark, flags, "history-flags")
     delete_fids(spark, store, staged.filter("outdated").select("fid"))
     return staged

@@ -133,6 +133,8 @@ def save_batch(spark: SparkSession, store: str, cands: DataFrame, uploads: DataF
     # Parse the batch once: the samples and the failure ledger both read these rows.
     parsed = stage(spark, sources.parsed_uploads(batch_uploads), "parsed-batch")
     samples = stage(spark, normalised_samples(batch_uploads, parsed), "samples")
+    if not samples.limit(1).count():
+        return failures(cands, batch_uploads, parsed)
     unpacked = landing_src.unpack_archives(batch_uploads)
     with_samples = cands.join(samples.select("file").distinct(), "file", "left_semi")
     taken = before_files.select("fid").union(sink.read_points(spark, store).select("fid"))
@@ -170,7 +172,7 @@ def ingest_new_files(spark: SparkSession, store: str, uploads: DataFrame, as_of:
     if cands.limit(1).count() == 0:
         return ingest_delta(before, before)
     failed = save_batch(spark, store, cands, uploads, as_of)
-    sink.write_table(spark, update_ledger(st.failed, failed), table_path(store, FAILED))
+    sink.replace_table(spark, store, FAILED, update_ledger(st.failed, failed))
 
     after_points = sink.read_points(spark, store).drop("year")
     after_files = spark.read.option("mergeSchema", "true").parquet(table_path(store, FILES))
@@ -214,7 +216,7 @@ def retry_failed_uploads(spark: SparkSession, store: str, uploads: DataFrame, as
     recovered = outcomes.filter("outcome = 'recovered'")
     if recovered.limit(1).count():
         save_batch(spark, store, stage(spark, cands.join(recovered, "file", "left_semi"), "recovered"), uploads, as_of)
-        sink.write_table(spark, st.failed.join(recovered, "file", "left_anti"), table_path(store, FAILED))
+        sink.replace_table(spark, store, FAILED, st.failed.join(recovered, "file", "left_anti"))
     return outcomes
 
 

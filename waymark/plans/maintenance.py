@@ -37,7 +37,12 @@ def stale_files(files: DataFrame, landing: DataFrame, drop_list: DataFrame) -> D
 
 
 def purge_stale_files(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Stored files to purge and why; with ``store`` given, they are deleted from that store."""
+    """Stored files to purge and why; with ``store`` given, they are deleted from that store.
+
+    After a stop, a rerun deletes what is left of them and adds nothing.
+    """
+    if store is not None:
+        sink.recover(prepare(spark), store)
     st = Store(prepare(spark), root)
     stale = stale_files(st.files, st.landing.select("path", "modificationTime"), st.drop_list)
     if store is None:
@@ -77,18 +82,33 @@ def upsert_year_partitions(spark: SparkSession, store: str, history_root: str |
     return year_summary(sink.read_points(spark, store))
 
 
+HISTORY_VALUES = ["time", "X_LON", "Y_LAT", "ALT", "speed", "Accuracy", "Name"]
+
+
+def content_key(rows: DataFrame) -> tuple:
+    """Row count and sum of row hashes: equal for equal rows in any order."""
+    digest = F.xxhash64(*HISTORY_VALUES).cast("decimal(20,0)")
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
 def import_location_history(spark: SparkSession, store: str, history: DataFrame, source_file: str,
                             source_mtime, source_hash: str) -> DataFrame:
     """Replace the previous history import in ``store`` with the gap-filling rows of ``history``.
 
     Order: undo a stopped run, stage the new rows, append them, register their one
     file row, then remove the previous import. Stopped anywhere, a rerun ends in the same store.
+    Where the one stored import already holds these rows, nothing is written.
     """
     sink.recover(spark, store)
     files = spark.read.option("mergeSchema", "true").parquet(table_path(store, FILES))
     points = sink.read_points(spark, store).drop("year")
     rows = stage(spark, asof.import_history(history, points, files), "history")
     old = stage(spark, files.filter(F.col("dataset") == HISTORY_DATASET).select("fid"), "old-history")
+    known = old.limit(2).collect()
+    if len(known) == 1:
+        stored = points.filter(F.col("fid") == known[0].fid)
+        if content_key(stored) == content_key(rows):
+            return rows.withColumn("fid", F.lit(known[0].fid))
     sink.append_points(spark, store, rows)
     fid = rows.select("fid").limit(1)
     row = fid.select(

@@ -17,7 +17,7 @@ Spark's own modes only:
 Every rewrite is idempotent: rerunning it after a stop finds nothing more to
 change. An append notes its file ids first, then writes the samples, then the
 file rows. ``recover`` removes noted samples that got no file row, and
-completes a file table whose replacement was stopped.
+completes a replacement of years or of the file table that was stopped.
 """
 
 from __future__ import annotations
@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.session import stage
-from waymark.sources.store import FAILED, FILES, POINTS, table_path
+from waymark.sources.store import DROP_LIST, FAILED, FILES, POINTS, table_path
 
 CODEC = "zstd"
 PENDING = "pending_files"  # ids of the last append, noted before its samples are written
-FILES_COPY = "track_files_copy"  # the whole new file table while it replaces the old one
+COPY = "_copy"  # ends the name of a whole new table that stands beside the old one while replacing it
+REPLACED = [FILES, FAILED, DROP_LIST]  # tables that are replaced whole
+PARTS = "_parts"  # ends the name of a table that lists the partitions still to be replaced
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -47,11 +49,11 @@ def _remove(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def replace_files(spark: SparkSession, store: str, kept: DataFrame) -> None:
-    """Replace the file table. A complete copy stands beside it until the new table is whole."""
-    copy = table_path(store, FILES_COPY)
-    kept.write.mode("overwrite").option("compression", CODEC).parquet(copy)
-    spark.read.parquet(copy).write.mode("overwrite").option("compression", CODEC).parquet(table_path(store, FILES))
+def replace_table(spark: SparkSession, store: str, name: str, rows: DataFrame) -> None:
+    """Replace a table of the store. A complete copy stands beside it until the new table is whole."""
+    copy = table_path(store, name + COPY)
+    rows.write.mode("overwrite").option("compression", CODEC).parquet(copy)
+    spark.read.parquet(copy).write.mode("overwrite").option("compression", CODEC).parquet(table_path(store, name))
     _remove(spark, copy)
 
 
@@ -64,9 +66,12 @@ def append_points(spark: SparkSession, store: str, rows: DataFrame) -> None:
 
 def recover(spark: SparkSession, store: str) -> None:
     """Undo what a stopped run left half done. Without such a run nothing changes."""
-    files, copy, pending = (table_path(store, t) for t in (FILES, FILES_COPY, PENDING))
-    if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{files}/_SUCCESS"):
-        spark.read.parquet(copy).write.mode("overwrite").option("compression", CODEC).parquet(files)
+    files, pending = table_path(store, FILES), table_path(store, PENDING)
+    put_partitions(spark, store, POINTS, "year")
+    for name in REPLACED:
+        table, copy = table_path(store, name), table_path(store, name + COPY)
+        if path_exists(spark, f"{copy}/_SUCCESS") and not path_exists(spark, f"{table}/_SUCCESS"):
+            spark.read.parquet(copy).write.mode("overwrite").option("compression", CODEC).parquet(table)
     if path_exists(spark, f"{pending}/_SUCCESS"):
         known = spark.read.option("mergeSchema", "true").parquet(files).select("fid")
         lost = stage(spark, spark.read.parquet(pending).join(known, "fid", "left_anti"), "lost")
@@ -87,7 +92,7 @@ def init_store(spark: SparkSession, source_root: str, store: str) -> None:
     """First write of a store from flat tables: samples partitioned by year, files and ledger as they are."""
     src_points = spark.read.parquet(table_path(source_root, POINTS))
     with_year(src_points).write.option("compression", CODEC).partitionBy("year").parquet(table_path(store, POINTS))
-    for name in (FILES, FAILED, "ignore_points", "drop_list"):
+    for name in (FILES, FAILED, "ignore_points", DROP_LIST):
         src = table_path(source_root, name)
         if path_exists(spark, src):
             spark.read.parquet(src).write.option("compression", CODEC).parquet(table_path(store, name))
@@ -122,23 +127,41 @@ def append_evolving(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def replace_years(spark: SparkSession, store: str, survivors: DataFrame, touched_years: list[int]) -> None:
-    """Replace the given year partitions of the sample table with ``survivors`` (which hold only those years)."""
-    target = table_path(store, POINTS)
-    staged = stage(spark, survivors, "points-years")
+def replace_partitions(spark: SparkSession, store: str, name: str, column: str, rows: DataFrame, values: list) -> None:
+    """Replace the partitions of a table whose ``column`` is in ``values`` with ``rows``, which hold only those.
+
+    The new rows are first written whole beside the table, so that a later call of ``put_partitions`` can finish a
+    stopped replacement.
+    """
+    copy = table_path(store, name + COPY)
+    rows.write.mode("overwrite").option("compression", CODEC).parquet(copy)
+    kind = rows.schema[column].dataType.simpleString()
+    spark.createDataFrame([(v,) for v in values], f"{column} {kind}").write.mode("overwrite").parquet(table_path(store, name + PARTS))
+    put_partitions(spark, store, name, column)
+    _remove(spark, copy)
+
+
+def put_partitions(spark: SparkSession, store: str, name: str, column: str) -> None:
+    """Move copied rows into the partitions that are still to be replaced. Without such partitions nothing changes."""
+    target, parts = table_path(store, name), table_path(store, name + PARTS)
+    values = [r[0] for r in spark.read.parquet(parts).collect()] if path_exists(spark, f"{parts}/_SUCCESS") else []
+    if not values:
+        return
+    rows = spark.read.parquet(table_path(store, name + COPY))
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.write.mode("overwrite").option("compression", CODEC).partitionBy("year").parquet(target)
-        kept_years = {r[0] for r in staged.select("year").distinct().collect()}
-        empty = staged.limit(0).drop("year")
-        for y in touched_years:
-            if y not in kept_years:
-                part = f"{target}/year={'__HIVE_DEFAULT_PARTITION__' if y is None else y}"
-                empty.write.mode("overwrite").option("compression", CODEC).parquet(part)
-                _remove(spark, part)
+        rows.write.mode("overwrite").option("compression", CODEC).partitionBy(column).parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    kept = {r[0] for r in rows.select(column).distinct().collect()}
+    empty = rows.limit(0).drop(column)
+    for v in values:
+        if v not in kept:
+            part = f"{target}/{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}"
+            empty.write.mode("overwrite").option("compression", CODEC).parquet(part)
+            _remove(spark, part)
+    spark.createDataFrame([], f"{column} {rows.schema[column].dataType.simpleString()}").write.mode("overwrite").parquet(parts)
 
 
 def delete_fids(spark: SparkSession, store: str, fids: DataFrame) -> list:
@@ -154,11 +177,11 @@ def delete_fids(spark: SparkSession, store: str, fids: DataFrame) -> list:
         in_years = points.filter(F.col("year").isin([y for y in touched if y is not None]) |
                                  (F.col("year").isNull() if None in touched else F.lit(False)))
         survivors = in_years.join(fids, "fid", "left_anti")
-        replace_years(spark, store, survivors, touched)
+        replace_partitions(spark, store, POINTS, "year", survivors, touched)
     files_path = table_path(store, FILES)
     files = spark.read.option("mergeSchema", "true").parquet(files_path)
     if files.join(fids, "fid", "left_semi").limit(1).count():
-        replace_files(spark, store, files.join(fids, "fid", "left_anti"))
+        replace_table(spark, store, FILES, files.join(fids, "fid", "left_anti"))
     return touched
 
 
@@ -173,7 +196,7 @@ def upsert_years(spark: SparkSession, store: str, new_rows: DataFrame) -> list:
     touched = [r[0] for r in new_rows.select("year").distinct().collect()]
     stored = points.filter(F.col("year").isin([y for y in touched if y is not None]))
     merged = stored.unionByName(conform(new_rows, points.schema), allowMissingColumns=True).distinct()
-    replace_years(spark, store, merged, touched)
+    replace_partitions(spark, store, POINTS, "year", merged, touched)
     return touched
 
 
