@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data replaced. ``PII_KEY`` names the secret key; set it for texts that leave."""
-    return pii.pseudonymise(spark, table(spark, root, "documents"), os.environ.get("PII_KEY", "corpus"))
+    """Every document with its personal data replaced.
+
+    ``PII_KEY`` holds the secret key. Without it each run draws a new one, and its surrogates match no other run's.
+    """
+    return pii.pseudonymise(spark, table(spark, root, "documents"), os.environ.get("PII_KEY") or secrets.token_hex(16))
 
 
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:

@@ -55,8 +55,23 @@ def permute(n: int, size: int, key: bytes, tweak: str) -> int:
             return n
 
 
+BLOCK = 64  # letters of a long value that are mixed together; a round of ``permute`` mixes 256 bits
+
+
+def reshape_long(value: str, key: bytes, kind: str) -> str:
+    """The surrogate of a value of any length, block by block; each block's depends on all before it."""
+    parts, before = [], ""
+    for at in range(0, len(value), BLOCK):
+        block = value[at : at + BLOCK]
+        parts.append(reshape(block, key, kind + before))
+        before = blake2b((before + block).encode(), key=key, digest_size=16).hexdigest()
+    return "".join(parts)
+
+
 def reshape(value: str, key: bytes, kind: str, valid: Callable[[str], bool] = lambda _: True) -> str:
-    """The surrogate of ``value`` among the values of the same format for which ``valid`` holds."""
+    """The surrogate of ``value`` among the values of the same format for which ``valid`` holds (if up to ``BLOCK`` long)."""
+    if len(value) > BLOCK:
+        return reshape_long(value, key, kind)
     groups = [_ALPHABET_OF.get(c) for c in value]
     size = 1
     for g in groups:
@@ -105,18 +120,26 @@ def _email(value: str, key: bytes) -> str:
 
 
 @lru_cache
-def _names() -> dict[str, list[str]]:
-    return {n: names for names in map(str.split, GIVEN_NAMES.values()) for n in names}
+def _next_names(key: bytes) -> dict[str, str]:
+    """For each listed name the next one of its list, in a keyed order: one-to-one, and never the name itself."""
+    found = {}
+    for pool in map(str.split, GIVEN_NAMES.values()):
+        order = sorted(pool, key=lambda n: blake2b(n.encode(), key=key).digest())
+        found |= dict(zip(order, order[1:] + order[:1]))
+    return found
 
 
 def _person(value: str, key: bytes) -> str:
-    """Each given name becomes one of the same gender and script, each surname one of the same letters' kinds."""
+    """Each given name becomes one of the same gender and script, each surname one of the same letters' kinds.
+
+    Surnames step over the listed given names, so that no two names share a surrogate.
+    """
 
     def one(m: re.Match) -> str:
         if m[0] in TITLES:
             return m[0]
-        pool = _names().get(m[0])
-        return pool[permute(pool.index(m[0]), len(pool), key, pool[0])] if pool else reshape(m[0], key, "surname")
+        listed = _next_names(key)
+        return listed.get(m[0]) or reshape(m[0], key, "surname", lambda v: v not in listed)
 
     return re.sub(r"[^\W\d_]+", one, value)
 
