@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.llm.text import BLOCK_CHARS, blocks
 from waymark.llm.token_counts import SPLIT, byte_symbols
 from waymark.session import stage
 from waymark.sources.landing import ship_package
 
 PIECE = 64  # token ends that each piece merges
-BLOCK_CHARS = 1 << 20  # texts are aligned in blocks of about this size
 MOST_KNOWN = 1_500_000  # words remembered by a worker; beyond it the memory starts anew
 WIDE_GROUP = 1024  # above so many links, a group's repeated ids are counted before they are paired
 HEAD_LINKS = 1_000_000  # the most frequent links, looked up without a shuffle; about 50 MB
@@ -221,16 +221,6 @@ def aligner(a_path: str, b_path: str) -> Aligner:
     return Aligner(a_path, b_path)
 
 
-def blocks(lengths: list[int], most: int):
-    """Ranges of consecutive texts, each closed by the text that fills it."""
-    start = size = 0
-    for i, n in enumerate(lengths):
-        size += n
-        if size >= most or i == len(lengths) - 1:
-            yield start, i + 1
-            start, size = i + 1, 0
-
-
 def align_tokens(spark: SparkSession, docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """``row, doc_id, n_a, n_b, n_groups, n_links, groups, links`` for every row of ``docs`` (``doc_id, text``).
 

@@ -14,6 +14,7 @@ that a lost or repeated task left behind is never read.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -26,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waymark.llm.text import BLOCK_CHARS, blocks
+from waymark.llm.token_counts import byte_symbols
 from waymark.session import scratch_path
 from waymark.sources.landing import ship_package
 
@@ -78,15 +81,61 @@ def unpack(payload: bytes) -> np.ndarray:
     return np.frombuffer(payload, f"<u{payload[0]}", offset=1).astype("<u4")
 
 
+# Lower-case letters of ASCII and Latin-1.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
+
+class LetterMerges:
+    """Merges runs of ``LETTERS`` in bulk for a BPE vocabulary whose tokens are marked at the end of a word.
+
+    The bytes of these letters are few. Written as one character for a byte within a word and another for the
+    same byte at its end, they all fit below 128, so a plain byte-pair encoder merges many words in one pass.
+    """
+
+    def __init__(self, model: dict):
+        import tiktoken
+
+        values = sorted({b for c in LETTERS for b in c.encode()})
+        inner = {b: chr(i) for i, b in enumerate(values)}
+        final = {b: chr(i + len(values)) for i, b in enumerate(values)}
+        sign, mark = byte_symbols(), model["end_of_word_suffix"]
+        written = {sign[b]: c for b, c in inner.items()} | {sign[b] + mark: c for b, c in final.items()}
+        for pair in model["merges"]:
+            left, right = pair if isinstance(pair, list) else pair.split(" ")
+            if left in written and right in written:
+                written[left + right] = written[left] + written[right]
+        self.ids = np.array([model["vocab"][s] for s in written], "<u4")
+        self.ends = np.array([s.endswith(mark) for s in written])
+        ranks = {w.encode(): i for i, w in enumerate(written.values())}
+        pattern = f"[\\x00-\\x{len(values) - 1:02x}]*[\\x{len(values):02x}-\\x7f]"
+        self.merges = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        # Stand-ins for the last letter of a word, until all are translated.
+        self.last = {c: chr(0x1000 + ord(c)) for c in LETTERS}
+        self.table = {}
+        for c in LETTERS:
+            *first, last = c.encode()
+            head = "".join(inner[b] for b in first)
+            self.table[ord(c)], self.table[ord(self.last[c])] = head + inner[last], head + final[last]
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        text = "".join([w[:-1] + self.last[w[-1]] for w in words]).translate(self.table)
+        found = np.array(self.merges.encode_ordinary(text), np.int64)
+        data, cuts = self.ids[found].tobytes(), [0, *((np.flatnonzero(self.ends[found]) + 1) * 4).tolist()]
+        return [data[i:j] for i, j in zip(cuts, cuts[1:])]
+
+
 class WordEncoder:
     """Encodes texts with a lower-casing tokenizer whose tokens never span white space.
 
     Such a tokenizer drops white space and cuts at it, so a text's ids are those of its words in a row, and
-    each distinct word is encoded once. Plain ASCII words need no Unicode rules: their pieces go
-    straight to the library's model. All other words go through the whole library.
+    each distinct word is encoded once. Words of ASCII and Latin-1 letters need no Unicode rules, only cutting into
+    pieces: runs of letters are merged in bulk, and other pieces go to the library's model. All other words go
+    through the whole library.
     """
 
-    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+    PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
     # str.split also cuts at U+001C to U+001F, which are no white space to the library and have ids.
     SEPARATORS = "\x1c\x1d\x1e\x1f"
     WORDS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -97,36 +146,34 @@ class WordEncoder:
 
         self.library = Tokenizer.from_file(tokenizer_path)
         self.special = tuple(t.content[:1] for t in self.library.get_added_tokens_decoder().values())
+        self.letters = LetterMerges(json.loads(self.library.to_str())["model"])
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        ids = np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes()
-        self.pieces[piece] = ids
-        return ids
-
     def _learn(self, words: set[str]) -> None:
-        if len(self.words) > self.MOST_WORDS:
-            self.words, self.pieces = {}, {}
-        known, rest = self.pieces, []
-        for w in words:
-            if w.isascii() and w.isprintable() and not any(c in w for c in self.special):
-                self.words[w] = b"".join([known.get(p) or self._piece(p) for p in self.PIECES.findall(w.lower())])
-            else:
-                rest.append(w)
+        """Remember the ids of new words."""
+        plain = [w for w in words if self.PLAIN.fullmatch(w)]
+        if any(c in w for c in set(self.special) for w in plain):
+            plain = [w for w in plain if not any(c in w for c in self.special)]
+        cut = [self.PIECES.findall(w.lower()) for w in plain]
+        new = set().union(*cut).difference(self.pieces)
+        runs = [p for p in new if p[0] in LETTERS]
+        self.pieces.update(zip(runs, self.letters.encode(runs)))
+        for piece in new.difference(runs):
+            self.pieces[piece] = np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes()
+        known = self.pieces.__getitem__
+        self.words.update(zip(plain, [b"".join(map(known, p)) for p in cut]))
+        rest = list(words.difference(plain))
         for w, e in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
             self.words[w] = np.array(e.ids, "<u4").tobytes()
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of one text."""
-        text = text or ""
-        words = self.WORDS.findall(text) if any(c in text for c in self.SEPARATORS) else text.split()
-        try:
-            found = b"".join([self.words[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in self.words} if len(self.words) <= self.MOST_WORDS else set(words))
-            found = b"".join([self.words[w] for w in words])
-        return np.frombuffer(found, "<u4")
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [self.WORDS.findall(t) if any(c in t for c in self.SEPARATORS) else t.split() for t in (t or "" for t in texts)]
+        if len(self.words) > self.MOST_WORDS:
+            self.words, self.pieces = {}, {}
+        self._learn(set().union(*split).difference(self.words))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4") for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -151,9 +198,10 @@ def write_records(spark: SparkSession, docs: DataFrame, tokenizer_path: str, pat
         part, seq, before, files, offset = TaskContext.get().partitionId(), 0, 0, None, 0
         encode, store = encoder(tokenizer_path).encode, None
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encode(text.as_py()), np.uint32(END_ID))
+            rows, texts = [], batch["text"].to_pylist()
+            encoded = (e for i, j in blocks([len(t or "") for t in texts], BLOCK_CHARS) for e in encode(texts[i:j]))
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = np.append(found, np.uint32(END_ID))
                 if files is None or offset > FILE_BYTES:
                     if files is not None:
                         files.close()

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BLOCK_CHARS = 1 << 20  # texts that are worked on together have about this size
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -35,3 +36,13 @@ def per_text(of: Callable[[str | None], object], kind: str, dtype: str | None =
         return pd.DataFrame([of(t) for t in texts])
 
     return F.pandas_udf(batch_of_structs if kind.startswith("struct") else batch, kind)
+
+
+def blocks(lengths: list[int], most: int):
+    """Ranges of consecutive texts, each closed by the text that fills it."""
+    start = size = 0
+    for i, n in enumerate(lengths):
+        size += n
+        if size >= most or i == len(lengths) - 1:
+            yield start, i + 1
+            start, size = i + 1, 0
