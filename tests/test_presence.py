@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +58,15 @@ def test_hand_worked_grid_at_50m(spark):
     assert {r.layer: r["count"] for r in layers} == {"ALL": 3, "Other": 1, "Train": 2}
     assert grid.temporal_grid(bins).count() == 5
     assert grid.temporal_grid(bins).agg(F.sum("N")).first()[0] == 6
+
+
+def test_only_stale_layers_are_written(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    assert_same(presence.export_stale_layers(spark, sf0001, out), sf0001, presence.EXPORT_STALE_LAYERS_SQL)
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(out) for f in names if f.endswith(".parquet")}
+    before = files()
+    cells = presence.static_presence_grid(spark, sf0001)
+    gone = presence.replace_layers(spark, cells.filter("layer <> 'Other'"), f"{out}/static", [("ALL", 1000), ("Other", 1000)])
+    assert {r.layer: r.rows for r in gone.collect()} == {"ALL": cells.filter("layer = 'ALL' AND Resolution = 1000").count(), "Other": 0}
+    touched = {f for f in files() if files()[f] != before.get(f)} | (before.keys() - files().keys())
+    assert touched and all("/static/" in f and f.split("Resolution=")[1].startswith("1000/") and "layer=Train" not in f for f in touched)

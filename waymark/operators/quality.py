@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.tracks import track_kinematics
+from waymark.session import stage
 
 ALT_HIGH = 5000.0
 ALT_LOW = -500.0
@@ -29,9 +30,12 @@ def altitude_outliers(points: DataFrame, files: DataFrame, high=ALT_HIGH, low=AL
 
 
 def gpx_kinematics(points: DataFrame, files: DataFrame) -> DataFrame:
-    """Step kinematics restricted to GPX files."""
+    """Step kinematics restricted to GPX files.
+
+    Samples at one time and place make steps of 0 m, which pass every limit, so their other columns are not read.
+    """
     gpx = _gpx_files(files).select("fid")
-    return track_kinematics(points.join(gpx, "fid", "left_semi"), files)
+    return track_kinematics(points.select("fid", "time", "X_LON", "Y_LAT").join(gpx, "fid", "left_semi"), files)
 
 
 def speed_outlier_points(points: DataFrame, files: DataFrame, limit=SPEED_LIMIT_KPH) -> DataFrame:
@@ -108,6 +112,8 @@ def tail_histogram(points: DataFrame, files: DataFrame, speed_above=100.0, dist_
             )
         ).alias("m")
     ).select("m.metric", "m.v").filter(F.col("v").isNotNull())
+    # The histogram reads the few values of the tail three times.
+    vals = stage(points.sparkSession, vals, "tail-values")
     return equal_width_histogram(vals, "metric", "v", bins)
 
 

@@ -85,11 +85,11 @@ def archive_plan(landing: DataFrame, source: str = PHONE_SOURCE, root: str = ARC
     """Where each dated phone export goes in the yearly archive; the newest day is held back.
 
     ``redundant`` is true when the archive already holds the target with the
-    same bytes; only archive paths named by a plan row are joined and hashed.
+    same bytes. Only pairs of equal length are hashed; all other contents stay unread.
     """
     src = landing.filter(
         F.col("path").startswith(source)
-        & ~F.substring(F.col("path"), len(source) + 1, 1 << 20).contains("/")
+        & ~F.expr(f"substring(path, {len(source) + 1})").contains("/")
     )
     b = base_name("path")
     stem = F.when(F.instr(b, ".") > 0, F.regexp_extract(b, r"^(.*)\.[^.]*$", 1)).otherwise(b)
@@ -100,7 +100,7 @@ def archive_plan(landing: DataFrame, source: str = PHONE_SOURCE, root: str = ARC
         file_ext("path").alias("ext"),
         F.regexp_extract(stem, r"^(.*)_[0-9]{8}$", 1).alias("prefix"),
         F.when(digits != "", F.try_to_date(digits, "yyyyMMdd")).alias("d"),
-        F.col("content").alias("src_bytes"),
+        "length",
     ).filter(F.col("d").isNotNull())
     newest = cand.agg(F.max("d").alias("_newest"))
     year = F.date_format("d", "yyyy")
@@ -114,11 +114,16 @@ def archive_plan(landing: DataFrame, source: str = PHONE_SOURCE, root: str = ARC
     plan = (
         cand.crossJoin(F.broadcast(newest))
         .filter(F.col("d") < F.col("_newest"))
-        .select("file", target.alias("target"), "src_bytes")
+        .select("file", target.alias("target"), "length")
         .filter(F.col("target").isNotNull())
     )
-    held = landing.select(F.col("path").alias("target"), F.col("content").alias("held_bytes"))
-    same = F.sha2("src_bytes", 256) == F.sha2("held_bytes", 256)
-    return plan.join(held, "target", "left").select(
-        "file", "target", F.coalesce(same, F.lit(False)).alias("redundant")
+    held = landing.select(F.col("path").alias("target"), "length")
+    pairs = plan.join(held, ["target", "length"]).select("file", "target")
+    named = pairs.select(F.explode(F.array("file", "target")).alias("path")).distinct()
+    hashed = landing.join(named, "path", "left_semi").select("path", F.sha2("content", 256).alias("hash"))
+    same = (
+        pairs.join(hashed.select(F.col("path").alias("file"), "hash"), "file")
+        .join(hashed.select(F.col("path").alias("target"), "hash"), ["target", "hash"])
+        .select("file", F.lit(True).alias("same"))
     )
+    return plan.join(same, "file", "left").select("file", "target", F.coalesce("same", F.lit(False)).alias("redundant"))

@@ -74,7 +74,7 @@ def activity_crosstab(labels: DataFrame, pairs=CROSSTAB_PAIRS) -> DataFrame:
             .select("a", F.explode("bs").alias("b"))
         )
         filled = grid.join(counts, ["a", "b"], "left").select(
-            F.lit(f"{a} x {b}").alias("pair"), "a", "b", F.coalesce(F.col("files"), F.lit(0)).alias("files")
+            F.lit(f"{a} × {b}").alias("pair"), "a", "b", F.coalesce(F.col("files"), F.lit(0)).alias("files")
         )
         parts.append(filled)
     out = parts[0]

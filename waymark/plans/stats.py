@@ -103,7 +103,7 @@ SELECT Name, SubSport, Sport, count(DISTINCT fid) AS files FROM l GROUP BY Name,
 
 def _crosstab_part(a: str, b: str) -> str:
     return f"""
-SELECT '{a} x {b}' AS pair, da.a, db.b, coalesce(c.files, 0) AS files
+SELECT '{a} × {b}' AS pair, da.a, db.b, coalesce(c.files, 0) AS files
 FROM (SELECT DISTINCT CAST({a} AS VARCHAR) AS a FROM l WHERE {a} IS NOT NULL AND {b} IS NOT NULL) da
 CROSS JOIN (SELECT DISTINCT CAST({b} AS VARCHAR) AS b FROM l WHERE {a} IS NOT NULL AND {b} IS NOT NULL) db
 LEFT JOIN (SELECT CAST({a} AS VARCHAR) AS a, CAST({b} AS VARCHAR) AS b, count(DISTINCT fid) AS files
