@@ -60,7 +60,8 @@ def test_alignment_equals_plain_walk(spark, files, head_links):
     rng = random.Random(4)
     texts = TEXTS + ["".join(rng.choices("ab \n.'é世1", k=rng.randint(1, 60))) for _ in range(60)]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")  # "row" clashes with a column of the operator
+    # "row" clashes with a column of the operator.
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").coalesce(2)
     groups = {i: plain_groups(files, t) for i, t, _ in rows}
     links = {i: Counter((a, b) for x, y in g for a in x for b in y) for i, g in groups.items()}
     count = Counter(pair for c in links.values() for pair in c)
