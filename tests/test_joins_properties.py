@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from waymark.operators.duplicates import overlapping_pairs
+from waymark.operators.duplicates import overlapping_pairs, time_blocks
 
 T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -27,6 +27,34 @@ def test_interval_overlaps_equal_brute_force(spark, bucket):
     assert got == want
 
 
+def test_long_ranges_take_few_rows(spark):
+    hour, ten_years = 3600, 10 * 365 * 86400
+    ranges = [(i, T0 + dt.timedelta(seconds=i * hour), T0 + dt.timedelta(seconds=i * hour + (ten_years if i % 50 == 0 else 900)))
+              for i in range(200)]
+    pairs = overlapping_pairs(spark.createDataFrame(ranges, "fid long, start timestamp, end timestamp"))
+    want = {(a[0], b[0]) for a in ranges for b in ranges if a[0] < b[0] and a[1] <= b[2] and b[1] <= a[2]}
+    got = [tuple(r) for r in pairs.collect()]
+    assert len(got) == len(want) and set(got) == want
+    one = spark.createDataFrame([(1, T0, T0 + dt.timedelta(seconds=ten_years))], "fid long, start timestamp, end timestamp")
+    assert time_blocks(one).count() <= 4
+
+
+def test_nearest_time_per_person_equals_brute_force(spark, monkeypatch):
+    from waymark.operators import asof
+
+    monkeypatch.setattr(asof, "BLOCK_BUCKETS", 5)
+    rng = random.Random(3)
+    people = ["ann", "bob", "cem"]
+    right = [(rng.choice(people), rng.randint(0, 10**6)) for _ in range(80)]
+    left = [(rng.choice(people), rng.randint(-(10**5), 11 * 10**5)) for _ in range(200)] + [("dan", 5)]
+    at = lambda rows: spark.createDataFrame([(p, T0 + dt.timedelta(seconds=s)) for p, s in rows], "person string, time timestamp")
+    found = asof.nearest_time(at(left), at(right), "time", by=("person",))
+    seconds = lambda c: F.unix_seconds(c) - int(T0.timestamp())
+    got = {(r.person, r.t): r.n for r in found.select("person", seconds("time").alias("t"), seconds("nearest_time").alias("n")).collect()}
+    best = lambda p, s: min((x for q, x in right if q == p), key=lambda x: (abs(x - s), x), default=None)
+    assert got == {(p, s): best(p, s) for p, s in left}
+
+
 @pytest.mark.parametrize("bucket", [30, 600, 86400])
 def test_nearest_time_and_gap_fill_equal_brute_force(spark, bucket):
     from waymark.operators.asof import fill_gaps, nearest_time

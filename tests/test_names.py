@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from waymark.operators import names
@@ -38,6 +40,29 @@ def test_similar_names_equals_brute_force(spark, data_root):
     assert got == want
 
 
+@pytest.mark.parametrize("k", [1, 40, 10**6])
+def test_close_pairs_of_random_words_equal_brute_force(spark, k):
+    rng = random.Random(k)
+    stock = ["abcdez", "éü_ ab", "tea"]
+    words = sorted({"".join(rng.choices(rng.choice(stock), k=rng.randint(2, 9))) for _ in range(150)} | {"qq", "xyz"})
+    fns = {m: getattr(names, f"{m}_distance") for m in names.METRICS}
+    want = set()
+    for m, fn in fns.items():
+        scored = sorted((fn(a, b), a, b) for a, b in itertools.combinations(words, 2))
+        want |= {(m, a, b) for d, a, b in scored if d <= scored[min(k, len(scored)) - 1][0]}
+    got = names.similar_names(spark.createDataFrame([(w,) for w in words], "s string"), k)
+    assert sorted((r.metric, r.a, r.b) for r in got.collect()) == sorted(want)
+
+
+def test_candidates_are_joined_on_shared_characters(spark):
+    words = spark.createDataFrame([("running",), ("runing",), ("cycling",), ("ab",)], "s string")
+    pairs = names.candidate_pairs(words, dict(zip(names.METRICS, (1.0, 0.1, 0.1, 0.1))))
+    got = [tuple(r) for r in pairs.collect()]
+    assert ("runing", "running") in got and len(got) == len(set(got)) and not any("ab" in pair for pair in got)
+    plan = pairs._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_files_that_hold_aliases_are_named(spark):
     rows = [(1, "2024-01-01", 1.0, None), (1, "2024-05-01", 2.0, None), (1, "2025-01-01", 2.0, 3.0), (2, "2025-01-01", None, 3.0)]
     points = spark.createDataFrame(rows, "fid long, time string, `RMSSD.ms` double, RMSSD double").withColumn(

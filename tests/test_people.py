@@ -17,6 +17,7 @@ from waymark.plans import people as jobs
     "job,sql",
     [
         (jobs.personal_timeline, jobs.PERSONAL_TIMELINE_SQL),
+        (jobs.locate_samples, jobs.LOCATE_SAMPLES_SQL),
         (jobs.fitness_trend, jobs.FITNESS_TREND_SQL),
         (jobs.group_outings, jobs.GROUP_OUTINGS_SQL),
         (duplicates.source_cleanup_plan, duplicates.SOURCE_CLEANUP_PLAN_SQL),

@@ -27,6 +27,7 @@ from waymark.plans import tracks as jobs
         (jobs.altitude_outliers, jobs.ALTITUDE_OUTLIERS_SQL),
         (jobs.time_anomalies, jobs.TIME_ANOMALIES_SQL),
         (jobs.track_lines, jobs.TRACK_LINES_SQL),
+        (jobs.history_day_lines, jobs.HISTORY_DAY_LINES_SQL),
     ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

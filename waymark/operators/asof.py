@@ -4,8 +4,8 @@ Both are written as equi-joins on time buckets, so no step needs a global
 sort or a window over the whole table:
 
 * ``nearest_time`` unions both sides per bucket and takes the previous and
-  next stored time with bucket-local windows; a small per-bucket summary
-  (one row per bucket) carries the nearest times across empty buckets.
+  next stored time with bucket-local windows; a small summary with one row
+  per bucket carries the nearest times across empty buckets, in two levels.
 * ``fill_gaps`` keeps positions at least ``threshold`` seconds from every
   stored time with an anti-join against per-bucket ``[lo, hi]`` ranges of
   width ``threshold``, copied to the neighbouring buckets. A position is
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from waymark.sources.store import HISTORY_DATASET
 
 NEAREST_BUCKET_SECONDS = 3600
+BLOCK_BUCKETS = 1000
 GAP_SECONDS = 240
 
 
@@ -31,44 +32,62 @@ def stored_times(points: DataFrame, files: DataFrame) -> DataFrame:
     return points.select("fid", "time").join(hist, "fid", "left_anti").select("time")
 
 
+def carried_times(buckets: DataFrame, by: list[str]) -> DataFrame:
+    """For each bucket the latest time ``_hi`` of any bucket before it, and the earliest ``_lo`` of any after it.
+
+    The search has two levels: within blocks of ``BLOCK_BUCKETS`` buckets, then over one row per block. So no
+    task orders all buckets of a long history.
+    """
+    rows = buckets.withColumn("_g", F.floor(F.col("_k") / BLOCK_BUCKETS))
+    blocks = rows.groupBy(*by, "_g").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+
+    def beside(df: DataFrame, keys: list[str], at: str, prev: str, next: str) -> DataFrame:
+        frame = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumns(
+            {
+                prev: F.last("_hi", ignorenulls=True).over(frame.orderBy(at)),
+                next: F.last("_lo", ignorenulls=True).over(frame.orderBy(F.col(at).desc())),
+            }
+        ).drop("_lo", "_hi")
+
+    near = beside(rows, [*by, "_g"], "_k", "_p1", "_n1")
+    far = beside(blocks, by, "_g", "_p2", "_n2")
+    return near.join(far, [*by, "_g"]).select(
+        *by, "_k", F.coalesce("_p1", "_p2").alias("_cprev"), F.coalesce("_n1", "_n2").alias("_cnext")
+    )
+
+
 def nearest_time(left: DataFrame, right_times: DataFrame, time_col: str = "Time",
-                 bucket_seconds: int = NEAREST_BUCKET_SECONDS) -> DataFrame:
-    """Every left row with ``nearest_time`` (ties go to the earlier) and ``gap_seconds``."""
-    us = F.lit(bucket_seconds * 1_000_000)
+                 bucket_seconds: int = NEAREST_BUCKET_SECONDS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every left row with ``nearest_time`` (ties go to the earlier) and ``gap_seconds``.
+
+    With ``by``, only times of rows that agree in these columns count; the columns must hold no nulls.
+    """
+    by, us = list(by), F.lit(bucket_seconds * 1_000_000)
     lrows = left.withColumn("_t", F.unix_micros(F.col(time_col))).withColumn("_k", F.floor(F.col("_t") / us))
-    r = right_times.select(F.unix_micros("time").alias("_rt")).filter(F.col("_rt").isNotNull())
+    r = right_times.select(*by, F.unix_micros("time").alias("_rt")).filter(F.col("_rt").isNotNull()).distinct()
     r = r.withColumn("_k", F.floor(F.col("_rt") / us))
 
     # Bucket-local previous and next stored time; left rows carry their own columns through the union.
     u = lrows.withColumns({"_rt": F.lit(None).cast("bigint"), "_side": F.lit(1)}).unionByName(
-        r.select("_k", F.col("_rt").alias("_t"), "_rt", F.lit(0).alias("_side")), allowMissingColumns=True
+        r.select(*by, "_k", F.col("_rt").alias("_t"), "_rt", F.lit(0).alias("_side")), allowMissingColumns=True
     )
     # Both frames grow from the start of their ordering (ascending for the previous time, descending
     # for the next), so each is one running pass; a frame ending at unbounded following would be
     # recomputed for every row.
-    up = Window.partitionBy("_k").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy("_k").orderBy(F.col("_t").desc(), "_side").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*by, "_k").rowsBetween(Window.unboundedPreceding, 0)
     local = u.withColumns(
         {
-            "_prev": F.last("_rt", ignorenulls=True).over(up),
-            "_next": F.last("_rt", ignorenulls=True).over(down),
+            "_prev": F.last("_rt", ignorenulls=True).over(running.orderBy("_t", "_side")),
+            "_next": F.last("_rt", ignorenulls=True).over(running.orderBy(F.col("_t").desc(), "_side")),
         }
     ).filter(F.col("_side") == 1)
 
-    # Carry across buckets: the latest stored time before each bucket and the earliest after it.
-    # The carry table has one row per non-empty bucket, so its ordered window stays small.
-    summary = r.groupBy("_k").agg(F.min("_rt").alias("_lo"), F.max("_rt").alias("_hi"))
-    keys = summary.unionByName(
-        lrows.select("_k").distinct().select("_k", F.lit(None).cast("bigint").alias("_lo"), F.lit(None).cast("bigint").alias("_hi"))
-    )
-    before = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = keys.groupBy("_k").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")).select(
-        "_k",
-        F.last("_hi", ignorenulls=True).over(before).alias("_cprev"),
-        F.last("_lo", ignorenulls=True).over(after).alias("_cnext"),
-    )
-    near = local.join(carry, "_k", "left").withColumns(
+    summary = r.groupBy(*by, "_k").agg(F.min("_rt").alias("_lo"), F.max("_rt").alias("_hi"))
+    none = F.lit(None).cast("bigint")
+    keys = summary.unionByName(lrows.select(*by, "_k").distinct().withColumns({"_lo": none, "_hi": none}))
+    carry = carried_times(keys.groupBy(*by, "_k").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi")), by)
+    near = local.join(carry, [*by, "_k"], "left").withColumns(
         {"_p": F.coalesce("_prev", "_cprev"), "_n": F.coalesce("_next", "_cnext")}
     )
     dp = F.col("_t") - F.col("_p")

@@ -170,29 +170,40 @@ def _with_degrees(pairs: DataFrame) -> DataFrame:
     )
 
 
+def time_blocks(ranges: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECONDS) -> DataFrame:
+    """The blocks of time that each range touches, at its own level and the longer ones that other ranges live at.
+
+    Blocks double in length from level to level. A range lives at the level (``level``) whose blocks are just longer than
+    itself, so it touches at most two blocks (``block``) of each level (``at``), however long it is. ``first`` is the
+    first of them.
+    """
+    bucket = lambda c: F.floor(F.unix_seconds(c) / F.lit(bucket_seconds))
+    spans = ranges.select("fid", "start", "end", bucket("start").alias("b0"), bucket("end").alias("b1"))
+    spans = spans.withColumn("level", F.length(F.bin(F.col("b1") - F.col("b0"))))
+    used = spans.agg(F.collect_set("level").alias("used"))  # one row with at most 64 levels
+    above = F.explode(F.filter("used", lambda at: at >= F.col("level")))
+    levels = spans.crossJoin(F.broadcast(used)).withColumn("at", above)
+    levels = levels.withColumn("first", F.expr("shiftright(b0, at)"))
+    block = F.explode(F.sequence("first", F.expr("shiftright(b1, at)")))
+    return levels.select("fid", "start", "end", "level", "at", "first", block.alias("block"))
+
+
 def overlapping_pairs(ranges: DataFrame, bucket_seconds: int = OVERLAP_BUCKET_SECONDS) -> DataFrame:
     """Unordered pairs ``fid_a < fid_b`` of closed ranges that meet.
 
-    Interval join as an equi-join: each range is replicated to the time
-    buckets it spans; two ranges that meet share at least one bucket, and a
-    pair is kept only in the first bucket both span, so every pair is emitted
-    once without a ``distinct``.
+    Two ranges that meet share a block of time at the longer one's level, and count in the first such block only.
     """
-    b = F.lit(bucket_seconds)
-    spans = ranges.select(
-        "fid", "start", "end",
-        F.floor(F.unix_seconds("start") / b).alias("b0"),
-        F.floor(F.unix_seconds("end") / b).alias("b1"),
-    ).withColumn("bucket", F.explode(F.sequence("b0", "b1")))
-    a, c = spans.alias("a"), spans.alias("c")
+    blocks = time_blocks(ranges, bucket_seconds)
+    a, c = blocks.alias("a"), blocks.filter("at = level").alias("c")
     cond = (
-        (F.col("a.bucket") == F.col("c.bucket"))
-        & (F.col("a.fid") < F.col("c.fid"))
+        (F.col("a.at") == F.col("c.at"))
+        & (F.col("a.block") == F.col("c.block"))
+        & ((F.col("a.level") < F.col("c.level")) | (F.col("a.fid") < F.col("c.fid")))
         & (F.col("a.start") <= F.col("c.end"))
         & (F.col("c.start") <= F.col("a.end"))
-        & (F.col("a.bucket") == F.greatest(F.col("a.b0"), F.col("c.b0")))
+        & (F.col("a.block") == F.greatest(F.col("a.first"), F.col("c.first")))
     )
-    return a.join(c, cond).select(F.col("a.fid").alias("fid_a"), F.col("c.fid").alias("fid_b"))
+    return a.join(c, cond).select(F.least("a.fid", "c.fid").alias("fid_a"), F.greatest("a.fid", "c.fid").alias("fid_b"))
 
 
 def endpoint_pairs(ranges: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """Near-duplicate labels and column names under four string distances, and alias-column audits.
 
-The strings compared are a vocabulary: distinct label values and column
-names. Collecting the distinct labels is a distributed ``distinct`` over the
-samples; the vocabulary itself is bounded by the label sets and the schema,
-not by the number of rows, so its pairs are formed with a self-join on
-``a < b`` and scored in Arrow batches by a pandas UDF (LCS and Jaro need a
-small dynamic programme per pair). The closest pairs per metric are a top-k
-with ties kept.
+The strings compared are a vocabulary: distinct label values and column names. Pairs are not formed
+all against all. Neighbours in two orders of the words first give an upper bound for each distance's k-th smallest
+value. Then only words that share a rare character can be that close: each word is listed under the
+characters that may be the rarest one it shares with a partner within the bounds, and pairs come from an equi-join on
+them. The bounds are exact, so no pair is missed.
 """
 
 from __future__ import annotations
@@ -20,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from waymark.session import stage
+from waymark.sources.landing import ship_package
+
 LABEL_COLUMNS = ["Name", "Sport", "SubSport", "Device"]
 METRICS = ["lcs", "jaccard", "cosine", "jaro"]
 
@@ -93,21 +94,90 @@ def vocabulary(points: DataFrame, column_names: list[str], label_columns=LABEL_C
     return words.filter(F.char_length("s") > 1).distinct()
 
 
-def similar_names(vocab: DataFrame, k: int = 40) -> DataFrame:
-    """``metric, a, b, distance`` for the pairs at or below each metric's k-th smallest distance."""
-    from waymark.sources.landing import ship_package
+# The most frequent letters, in this order. Rare characters make the shortest lists, so these are compared last.
+FREQUENT = " etaoinsrhldcumfpgwybvkxjqz"
+NO_LIMIT = float("inf")
+NEIGHBOURS = 8
+
+
+def rare_first(word: str) -> list[str]:
+    """The distinct characters of a word, those outside ``FREQUENT`` first."""
+    return sorted(set(word), key=lambda c: (c in FREQUENT, -FREQUENT.find(c), c))
 
-    ship_package(vocab.sparkSession)
-    left, right = vocab.select(F.col("s").alias("a")), vocab.select(F.col("s").alias("b"))
-    pairs = left.join(right, F.col("a") < F.col("b"))
+
+def partner_keys(word: str, limits: dict[str, float]) -> list[str]:
+    """The characters that can be the rarest one shared with a word within any of the limits.
+
+    The empty key stands for words that share nothing. A pair that shares only the characters from one place of
+    ``rare_first`` on has at least the distances computed here.
+    """
+    counts, order = Counter(word), rare_first(word)
+    norm = sum(n * n for n in counts.values())
+    keys = []
+    for i, key in enumerate([*order, ""]):
+        shared = [counts[c] for c in order[i:]]
+        mass = sum(shared) / len(word)
+        least = {
+            "lcs": len(word) - sum(shared),
+            "jaccard": 1 - len(shared) / len(order),
+            "cosine": 1 - math.sqrt(sum(n * n for n in shared) / norm),
+            "jaro": 1 - (mass + 2) / 3 if shared else 1.0,
+        }
+        if any(least[m] <= limits[m] + 1e-9 for m in METRICS):
+            keys.append(key)
+    return keys
+
+
+def neighbours(vocab: DataFrame) -> DataFrame:
+    """``a, b``: pairs of words that stand close in the alphabet, or whose sorted characters do."""
+    letters = F.concat_ws("", F.array_sort(F.array_distinct(F.split("s", ""))))
+    words = vocab.withColumn("letters", letters)
+
+    def close(order: str) -> DataFrame:
+        window = Window.partitionBy(F.substring(order, 1, 1)).orderBy(order, "s")
+        following = F.array_compact(F.array(*[F.lead("s", i).over(window) for i in range(1, NEIGHBOURS + 1)]))
+        pairs = words.select("s", following.alias("next")).select("s", F.explode("next").alias("t"))
+        return pairs.select(F.least("s", "t").alias("a"), F.greatest("s", "t").alias("b"))
+
+    return close("s").union(close("letters")).distinct()
+
+
+def distances(pairs: DataFrame) -> DataFrame:
+    """``metric, a, b, distance`` for pairs ``a, b``."""
     scored = pairs.select("a", "b", string_distances("a", "b").alias("d"))
-    long = scored.select(
-        "a", "b",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"d.{m}").alias("distance")) for m in METRICS])).alias("m"),
-    ).select("m.metric", "a", "b", "m.distance")
-    ranked = long.withColumn("_r", F.row_number().over(Window.partitionBy("metric").orderBy("distance")))
-    bound = ranked.filter(F.col("_r") <= k).groupBy("metric").agg(F.max("distance").alias("_bound"))
-    return long.join(F.broadcast(bound), "metric").filter(F.col("distance") <= F.col("_bound")).drop("_bound")
+    each = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"d.{m}").alias("distance")) for m in METRICS])
+    return scored.select("a", "b", F.explode(each).alias("m")).select("m.metric", "a", "b", "m.distance")
+
+
+def kth_smallest(long: DataFrame, k: int) -> DataFrame:
+    """``metric, limit, n``: each metric's k-th smallest distance, or its largest of ``n`` where there are fewer."""
+    ranked = long.withColumn("r", F.row_number().over(Window.partitionBy("metric").orderBy("distance")))
+    return ranked.filter(F.col("r") <= k).groupBy("metric").agg(F.max("distance").alias("limit"), F.count("*").alias("n"))
+
+
+def candidate_pairs(vocab: DataFrame, limits: dict[str, float]) -> DataFrame:
+    """``a, b``, ``a < b``: every pair within any of the limits, each once, and some others."""
+
+    @pandas_udf("struct<keys:array<string>,chars:array<string>>")
+    def listed(words: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"keys": [partner_keys(w, limits) for w in words], "chars": [rare_first(w) for w in words]})
+
+    words = vocab.select("s", listed("s").alias("l")).select("s", "l.chars", F.explode("l.keys").alias("key"))
+    a, b = words.alias("a"), words.alias("b")
+    rarest = F.coalesce(F.get(F.array_intersect("a.chars", "b.chars"), F.lit(0)), F.lit(""))
+    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.s") < F.col("b.s")) & (F.col("a.key") == rarest)
+    return a.join(b, met).select(F.col("a.s").alias("a"), F.col("b.s").alias("b"))
+
+
+def similar_names(vocab: DataFrame, k: int = 40) -> DataFrame:
+    """``metric, a, b, distance`` for the pairs at or below each metric's k-th smallest distance."""
+    spark = vocab.sparkSession
+    ship_package(spark)
+    vocab = stage(spark, vocab, "vocabulary")
+    found = {r.metric: r.limit for r in kth_smallest(distances(neighbours(vocab)), k).collect() if r.n == k}
+    limits = {m: found.get(m, NO_LIMIT) for m in METRICS}
+    long = stage(spark, distances(candidate_pairs(vocab, limits)), "name-distances")
+    return long.join(kth_smallest(long, k), "metric").filter(F.col("distance") <= F.col("limit")).drop("limit", "n")
 
 
 # Alias columns audited against their canonical column: (canonical, alias).

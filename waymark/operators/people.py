@@ -1,6 +1,7 @@
 """What several people did, from samples that many files recorded.
 
-``timeline`` merges the files of each person into one sample per instant. ``fitness`` turns the heart
+``timeline`` merges the files of each person into one sample per instant. ``locate`` places its samples that
+have no position. ``fitness`` turns the heart
 rates on it into a daily training load with its long and short running averages. ``outings`` finds
 recordings of different people that were made together.
 """
@@ -13,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.operators.asof import GAP_SECONDS, nearest_time
 from waymark.operators.grid import binned_points, exclude_ignored
 from waymark.sources.store import HISTORY_DATASET
 
@@ -51,6 +53,25 @@ def timeline(points: DataFrame, files: DataFrame, owners: DataFrame, ignore: Dat
     )
 
 
+def locate(samples: DataFrame, within: float = GAP_SECONDS) -> DataFrame:
+    """Give samples without a position the one where the same person was nearest in time, before or after.
+
+    ``samples`` is a timeline. Returns ``person, time, X_LON, Y_LAT, gap_seconds`` for its samples without a
+    position; the last three are null where no position is less than ``within`` seconds away. The null
+    person stands for unknown people, who cannot place one another, and is left out.
+    """
+    known = samples.filter("person IS NOT NULL").select("person", "time", "X_LON", "Y_LAT")
+    placed = known.filter("X_LON IS NOT NULL")
+    lost = known.filter("X_LON IS NULL").select("person", "time")
+    near = nearest_time(lost, placed, "time", by=("person",))
+    close = F.col("gap_seconds") < within
+    near = near.select(
+        "person", "time", F.when(close, F.col("nearest_time")).alias("at"), F.when(close, F.col("gap_seconds")).alias("gap_seconds")
+    )
+    places = placed.withColumnRenamed("time", "at")
+    return near.join(places, ["person", "at"], "left").select("person", "time", "X_LON", "Y_LAT", "gap_seconds")
+
+
 def daily_load(samples: DataFrame, as_of: dt.datetime, rest: float = RESTING_HR, top: float = MAXIMAL_HR) -> DataFrame:
     """``person, day, minutes, load`` of the days with heart rates, from ``person, time, HR``.
 

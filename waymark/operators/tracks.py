@@ -124,3 +124,18 @@ def track_lines(points: DataFrame, files: DataFrame) -> DataFrame:
     uniq = pts.distinct()
     lines = uniq.groupBy("fid").agg(F.array_sort(F.collect_list(F.struct(*ORDER))).alias("line"))
     return lines.select("fid", F.size("line").cast("bigint").alias("n_points"), "line")
+
+
+def history_day_lines(points: DataFrame, files: DataFrame) -> DataFrame:
+    """The located points of each location-history import as one line per UTC day.
+
+    A line starts with the last point of the day before that has any, so the lines put end to end are the whole
+    track, and no task holds more than one day of it.
+    """
+    history = files.filter(F.col("dataset") == HISTORY_DATASET).select("fid")
+    pts = points.filter(is_located()).select("fid", *ORDER).join(history, "fid", "left_semi").distinct()
+    days = pts.groupBy("fid", F.to_date("time").alias("day")).agg(F.array_sort(F.collect_list(F.struct(*ORDER))).alias("line"))
+    before = F.lag(F.element_at("line", -1)).over(Window.partitionBy("fid").orderBy("day"))
+    line = F.when(F.col("before").isNull(), F.col("line")).otherwise(F.concat(F.array("before"), "line"))
+    lines = days.withColumn("before", before).withColumn("line", line)
+    return lines.select("fid", "day", F.size("line").cast("bigint").alias("n_points"), "line")

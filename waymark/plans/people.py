@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.operators import people
 from waymark.params import AS_OF
 from waymark.plans.presence import load_grid_points
-from waymark.session import prepare
+from waymark.session import prepare, stage
 from waymark.sources.store import Store
 
 
@@ -21,6 +21,11 @@ def personal_timeline(spark: SparkSession, root: str, out_path: str | None = Non
     return spark.read.parquet(out_path)
 
 
+def locate_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Samples without a position, such as indoor heart rates, with the place where their person was at that time."""
+    return people.locate(stage(spark, personal_timeline(spark, root).select("person", "time", "X_LON", "Y_LAT"), "timeline"))
+
+
 def fitness_trend(spark: SparkSession, root: str) -> DataFrame:
     """Training load, fitness, fatigue and form of each person, day by day."""
     return people.fitness(people.daily_load(personal_timeline(spark, root), AS_OF))
@@ -57,6 +62,20 @@ FROM p LEFT JOIN xy ON xy.time = p.time AND xy.person IS NOT DISTINCT FROM p.per
 GROUP BY p.person, p.time
 """
 
+LOCATE_SAMPLES_SQL = f"""
+WITH t AS ({PERSONAL_TIMELINE_SQL}),
+g AS (SELECT person, time, X_LON, Y_LAT FROM t WHERE person IS NOT NULL AND X_LON IS NOT NULL),
+n AS (SELECT person, time FROM t WHERE person IS NOT NULL AND X_LON IS NULL),
+b AS (SELECT n.*, g.time AS t0, g.X_LON AS x0, g.Y_LAT AS y0 FROM n ASOF LEFT JOIN g ON n.person = g.person AND n.time >= g.time),
+c AS (SELECT b.*, g.time AS t1, g.X_LON AS x1, g.Y_LAT AS y1 FROM b ASOF LEFT JOIN g ON b.person = g.person AND b.time <= g.time),
+d AS (SELECT *, (epoch_us(time) - epoch_us(t0)) / 1e6 AS d0, (epoch_us(t1) - epoch_us(time)) / 1e6 AS d1 FROM c),
+e AS (SELECT *, d1 IS NULL OR d0 <= d1 AS earlier, least(d0, d1) AS d FROM d)
+SELECT person, time, CASE WHEN d >= 240 THEN NULL WHEN earlier THEN x0 ELSE x1 END AS X_LON,
+       CASE WHEN d >= 240 THEN NULL WHEN earlier THEN y0 ELSE y1 END AS Y_LAT,
+       CASE WHEN d < 240 THEN d END AS gap_seconds
+FROM e
+"""
+
 FITNESS_TREND_SQL = f"""
 WITH t AS ({PERSONAL_TIMELINE_SQL}),
 s AS (

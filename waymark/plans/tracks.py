@@ -38,6 +38,12 @@ def track_lines(spark: SparkSession, root: str) -> DataFrame:
     return tracks.track_lines(st.points, st.files)
 
 
+def history_day_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The location history as one line per day, each starting where the one before ends."""
+    st = _store(spark, root)
+    return tracks.history_day_lines(st.points, st.files)
+
+
 def file_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-file sample count, located count and time range from the stored samples."""
     pts = _store(spark, root).points
@@ -199,6 +205,21 @@ UNION ALL
 SELECT fid, 'future', count(*) FROM track_points WHERE time > TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY fid
 """
 
+HISTORY_DAY_LINES_SQL = """
+WITH u AS (
+  SELECT DISTINCT fid, time, X_LON, Y_LAT FROM track_points
+  WHERE X_LON IS NOT NULL AND Y_LAT IS NOT NULL
+    AND fid IN (SELECT fid FROM track_files WHERE dataset = 'Google location history')
+),
+d AS (
+  SELECT fid, CAST(time AS DATE) AS day, list({'time': time, 'X_LON': X_LON, 'Y_LAT': Y_LAT} ORDER BY time, X_LON, Y_LAT) AS line
+  FROM u GROUP BY ALL
+),
+b AS (SELECT fid, day, line, lag(line[-1]) OVER (PARTITION BY fid ORDER BY day) AS before FROM d),
+j AS (SELECT fid, day, CASE WHEN before IS NULL THEN line ELSE list_prepend(before, line) END AS line FROM b)
+SELECT fid, day, len(line) AS n_points, line FROM j
+"""
+
 TRACK_LINES_SQL = """
 WITH u AS (
   SELECT DISTINCT fid, time, X_LON, Y_LAT FROM track_points
