@@ -8,7 +8,8 @@ is trained on those probabilities and scores every text.
 Longer texts are read in overlapping windows, and the most toxic one counts. So a long clean text does not
 add up words that stand far apart, and a toxic passage counts wherever it is.
 
-Fitting uses at most ``MAX_TRAIN_ROWS`` labelled documents, chosen by a hash of their id.
+Fitting uses at most ``MAX_TRAIN_ROWS`` labelled documents, chosen by a hash of their id, and at most ``MAX_TERMS``
+mined terms. Given labels serve to mine terms and to start the estimate; the classifier never sees them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from waymark.sources.landing import ship_package
 
 MAX_TRAIN_ROWS = 20_000
 MAX_TERMS = 600
-MINED_LEXICONS = 12
+MINED_LEXICONS = 48
 HELD_OUT_FOLDS = 5
 WINDOW = 4000  # characters
 
@@ -114,19 +115,23 @@ class LabelModel:
     A vote is 0 (abstains) or 1 (fires). Given the label each voter depends on at most one other:
     the one whose votes it repeats most, by conditional mutual information, so that two voters
     that say the same thing do not count twice. Expectation maximisation estimates the tables. The given
-    labels act as one more voter whose error rate is fixed, which ties the latent label to their meaning.
+    labels start it, and it goes on while the posteriors come closer to them, so that the latent label keeps
+    their meaning. A posterior depends on the votes alone.
     """
 
-    def __init__(self, votes: np.ndarray, given: np.ndarray, error: float = 0.02, rounds: int = 25):
-        self.evidence = np.where(given > 0, 1, -1) * np.log((1 - error) / error)
-        post = np.clip(given, error, 1 - error).astype(float)
+    def __init__(self, votes: np.ndarray, start: np.ndarray, error: float = 0.02, rounds: int = 25):
+        post = np.clip(start, error, 1 - error).astype(float)
         self.parent = self._tree(votes, post)
+        least = np.inf
         for _ in range(rounds):
+            before = self.__dict__.copy()
             self._tables(votes, post)
-            new = self.posterior(votes, self.evidence)
-            if np.abs(new - post).max() < 1e-4:
+            post = self.posterior(votes)
+            loss = -np.log(np.clip(np.where(start > 0, post, 1 - post), 1e-6, 1)).mean()
+            if loss >= least:
+                self.__dict__.update(before)
                 break
-            post = new
+            least = loss
 
     @staticmethod
     def _tree(votes: np.ndarray, post: np.ndarray) -> np.ndarray:
@@ -164,10 +169,10 @@ class LabelModel:
                 of = w[:, None] * (above == p)
                 self.fires[y, p] = ((of * votes).sum(0) + 2 * whole + 0.02) / (of.sum(0) + 2.04)
 
-    def posterior(self, votes: np.ndarray, evidence: np.ndarray | float = 0.0) -> np.ndarray:
-        """Chance that each row is toxic, given its votes and the log odds of other evidence."""
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """Chance that each row is toxic, given its votes."""
         above = np.where(self.parent >= 0, votes[:, self.parent], 0)
-        odds = np.log(self.prior / (1 - self.prior)) + evidence
+        odds = np.log(self.prior / (1 - self.prior))
         at = np.arange(votes.shape[1])
         one, zero = self.fires[1][above, at], self.fires[0][above, at]
         odds = odds + np.where(votes == 1, np.log(one / zero), np.log((1 - one) / (1 - zero))).sum(1)
@@ -274,8 +279,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_rows: int =
     # Mined terms vote in lexicons; the terms are dealt out in turn so that each lexicon has strong and weak ones.
     mined = [x[:, k : len(terms.names) : MINED_LEXICONS].max(1) for k in range(min(MINED_LEXICONS, len(terms.names)))]
     votes = np.column_stack([*mined, x[:, len(terms.names) :]]).astype(int)
-    labelled = LabelModel(votes, gold)
-    return Model(terms, fit_linear(x.astype(float), labelled.posterior(votes, labelled.evidence)))
+    return Model(terms, fit_linear(x.astype(float), LabelModel(votes, gold).posterior(votes)))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
