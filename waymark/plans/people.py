@@ -1,12 +1,16 @@
-"""Jobs about the people behind the files: timelines, fitness and joint outings."""
+"""Jobs about the people behind the files: timelines, fitness, outings, power and places."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waymark.operators import people
+from waymark.functions.paths import file_ext
+from waymark.operators import diary, haunts, people, power, sports
+from waymark.operators.tracks import without_history
 from waymark.params import AS_OF
 from waymark.plans.presence import load_grid_points
+from waymark.plans.sources import ingest_sensor_channels
 from waymark.session import prepare, stage
 from waymark.sources.store import Store
 
@@ -36,6 +40,33 @@ def group_outings(spark: SparkSession, root: str) -> DataFrame:
     return people.outings(load_grid_points(spark, root), Store(spark, root).owners)
 
 
+def training_diary(spark: SparkSession, root: str) -> DataFrame:
+    """One entry per outing and person: distance, ascent, heart rate and sport, location history left out."""
+    st = Store(prepare(spark), root)
+    return diary.diary(people.timeline(without_history(st.points, st.files), st.files, st.owners, st.ignore))
+
+
+def frequent_places(spark: SparkSession, root: str) -> DataFrame:
+    """The places where each person was on at least ten days."""
+    return haunts.frequent_places(personal_timeline(spark, root))
+
+
+def power_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The highest average power each person held for 5 seconds to 20 minutes, year by year.
+
+    Rides hold power as ``WATTS``; a side series named ``power`` is not the ride's own.
+    """
+    watts, other = F.col("channels")["WATTS"], F.col("channels")["power"]
+    own = F.when(file_ext("file") == "json", watts).otherwise(F.coalesce(watts, other))
+    return power.power_curve(ingest_sensor_channels(spark, root).select("file", "time", own.alias("watts")))
+
+
+def guess_missing_sports(spark: SparkSession, root: str) -> DataFrame:
+    """A sport for every stored recording, guessed from labelled ones of other times, beside its known one."""
+    st = Store(prepare(spark), root)
+    return sports.guess_sports(st.points, st.files)
+
+
 # DuckDB statements stating the results of the jobs above over views named like the tables.
 PERSONAL_TIMELINE_SQL = """
 WITH p AS (
@@ -122,3 +153,66 @@ SELECT a.fid AS fid_a, b.fid AS fid_b, a.person AS person_a, b.person AS person_
 FROM b a JOIN b USING (x, y, t) JOIN n na ON na.fid = a.fid JOIN n nb ON nb.fid = b.fid
 WHERE a.fid < b.fid AND a.person <> b.person GROUP BY ALL
 """
+
+TRAINING_DIARY_SQL = f"""
+WITH t AS ({PERSONAL_TIMELINE_SQL.replace("WHERE NOT", "WHERE f.dataset IS DISTINCT FROM 'Google location history' AND NOT", 1)}),
+g AS (SELECT *, epoch_us(time) - epoch_us(lag(time) OVER (PARTITION BY person ORDER BY time)) > 1800000000 AS pause FROM t),
+o AS (SELECT *, count(*) FILTER (WHERE pause) OVER (PARTITION BY person ORDER BY time) AS outing FROM g),
+p AS (
+  SELECT person, outing, X_LON, Y_LAT, lag(X_LON) OVER w AS px, lag(Y_LAT) OVER w AS py,
+         (epoch_us(time) - epoch_us(lag(time) OVER w)) / 1e6 AS dt
+  FROM o WHERE X_LON IS NOT NULL WINDOW w AS (PARTITION BY person, outing ORDER BY time)
+),
+a AS (
+  SELECT *, radians(py + Y_LAT) / 2 AS ff, radians(py - Y_LAT) / 2 AS gg, radians(px - X_LON) / 2 AS ll
+  FROM p WHERE px <> X_LON OR py <> Y_LAT
+),
+b AS (
+  SELECT *, sin(gg)^2 * cos(ll)^2 + cos(ff)^2 * sin(ll)^2 AS s, cos(gg)^2 * cos(ll)^2 + sin(ff)^2 * sin(ll)^2 AS c FROM a
+),
+m AS (
+  SELECT person, outing, dt, 2 * atan(sqrt(s / c)) * 6378137 * (1
+      + (1 / 298.257223563) * (3 * (sqrt(s * c) / atan(sqrt(s / c))) - 1) / (2 * c) * sin(ff)^2 * cos(gg)^2
+      - (1 / 298.257223563) * (3 * (sqrt(s * c) / atan(sqrt(s / c))) + 1) / (2 * s) * cos(ff)^2 * sin(gg)^2) AS d
+  FROM b
+),
+d AS (SELECT person, outing, sum(d) AS distance FROM m WHERE d * 3.6 <= 150 * dt GROUP BY ALL),
+n AS (SELECT person, outing, Sport, count(*) AS n FROM o WHERE Sport IS NOT NULL GROUP BY ALL),
+k AS (SELECT person, outing, first(Sport ORDER BY n DESC, Sport) AS sport FROM n GROUP BY ALL),
+e AS (
+  SELECT person, outing, min(time) AS start_time, max(time) AS end_time,
+         avg(HR) FILTER (WHERE HR > 0) AS mean_hr, max(HR) FILTER (WHERE HR > 0) AS max_hr,
+         list({{'mark': ALT, 'gain': 0.0::DOUBLE}} ORDER BY time) FILTER (WHERE ALT BETWEEN -500 AND 5000) AS alts
+  FROM o GROUP BY ALL
+)
+SELECT e.person, start_time, end_time, coalesce(distance, 0) AS distance,
+       list_reduce(alts, lambda s, x: CASE WHEN x.mark < s.mark THEN {{'mark': x.mark, 'gain': s.gain}}
+         WHEN round(x.mark - s.mark, 2) >= 5 THEN {{'mark': x.mark, 'gain': s.gain + x.mark - s.mark}} ELSE s END).gain AS ascent,
+       mean_hr, max_hr, sport
+FROM e LEFT JOIN d ON d.outing = e.outing AND d.person IS NOT DISTINCT FROM e.person
+       LEFT JOIN k ON k.outing = e.outing AND k.person IS NOT DISTINCT FROM e.person
+"""
+
+FREQUENT_PLACES_SQL = f"""
+WITH RECURSIVE t AS ({PERSONAL_TIMELINE_SQL}),
+v AS (
+  SELECT DISTINCT person, floor(6378137 * radians(X_LON) / 200) AS x,
+         floor(6378137 * ln(tan(pi() / 4 + radians(Y_LAT) / 2)) / 200) AS y, CAST(time AS DATE) AS day
+  FROM t WHERE X_LON IS NOT NULL AND abs(Y_LAT) < 90
+),
+c AS (SELECT row_number() OVER (ORDER BY person, x, y) AS id, person, x, y, count(*) AS n FROM v GROUP BY person, x, y HAVING count(*) >= 10),
+r AS (
+  SELECT id, id AS root FROM c
+  UNION
+  SELECT b.id, r.root FROM r JOIN c a ON a.id = r.id
+  JOIN c b ON b.person IS NOT DISTINCT FROM a.person AND abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1
+),
+p AS (SELECT c.*, q.root FROM c JOIN (SELECT id, min(root) AS root FROM r GROUP BY id) q USING (id)),
+s AS (
+  SELECT root, count(DISTINCT day) AS days, min(day) AS first_day, max(day) AS last_day
+  FROM p JOIN v ON v.x = p.x AND v.y = p.y AND v.person IS NOT DISTINCT FROM p.person GROUP BY root
+)
+SELECT any_value(person) AS person, first(x ORDER BY n DESC, x, y) * 200 + 100 AS X, first(y ORDER BY n DESC, x, y) * 200 + 100 AS Y,
+       count(*) AS cells, any_value(days) AS days, any_value(first_day) AS first_day, any_value(last_day) AS last_day
+FROM p JOIN s USING (root) GROUP BY root
+"""
