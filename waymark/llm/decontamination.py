@@ -6,8 +6,8 @@ passages, and each passage is a query. Weights are divided by the score an item
 one threshold holds for all items. Block-max WAND returns every item above it; then word runs shared
 with the item's question and answer decide.
 
-The index is shipped to the executors. Test sets are small by nature; ``MAX_INDEX_WORDS`` proves the
-bound, and a larger set fails with a message that says to pass it in parts.
+The index is shipped to the executors, in parts of about ``MAX_INDEX_CHARACTERS`` of test text each.
+Items of fewer words than a word run are left out: a name such as "Paris" stands in texts that never saw the test.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from operator import itemgetter
 
@@ -32,7 +33,7 @@ MIN_OVERLAP = 0.8  # of the item's word runs
 MIN_ANSWER = 0.5  # of the answer's words
 SEGMENT_WORDS = 64  # longer items are indexed in equal parts of at most this length
 BLOCK = 16
-MAX_INDEX_WORDS = 5_000_000
+MAX_INDEX_CHARACTERS = 40_000_000
 _WORD = re.compile(r"[^\W_]+")
 _ANSWER = re.compile(r"(?<=[.!?:])\s+|\n+")
 
@@ -68,7 +69,7 @@ class Index:
             words = normal_words(text)
             self.runs.append(shingles(words))
             self.answers.append(set(normal_words(question_and_answer(text)[1])))
-            parts = -(-len(words) // SEGMENT_WORDS)
+            parts = -(-len(words) // SEGMENT_WORDS) if len(words) >= SHINGLE_WORDS else 0
             for i in range(parts):  # of equal length: a part of a few words would match anywhere
                 segments.append(Counter(words[i * len(words) // parts : (i + 1) * len(words) // parts]))
                 self.owner.append(at)
@@ -187,34 +188,40 @@ class Index:
         runs, answer = self.runs[at], self.answers[at]
         reach = max(2 * self.longest, len(self.items[at][1]))
         here = words[max(0, a - reach) : a + 2 * reach]
-        overlap = len(runs & shingles(here, min(SHINGLE_WORDS, len(next(iter(runs)))))) / len(runs)
+        overlap = len(runs & shingles(here)) / len(runs)
         return overlap, len(answer & set(here)) / len(answer) if answer else 1.0
 
 
-def build_index(benchmark: DataFrame, max_words: int = MAX_INDEX_WORDS) -> Index:
-    """Index the items ``item_id, text``; null and blank texts are left out."""
+def matchers(benchmark: DataFrame, most: int = MAX_INDEX_CHARACTERS) -> list[Callable[[str | None], list[tuple[int, float, float]]]]:
+    """Functions that each name the items of one part of a test set ``item_id, text`` that a text contains.
+
+    Null texts and repeated rows of the test set are left out.
+    """
+    spark = benchmark.sparkSession
+    ship_package(spark)
     items = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > 8 * max_words:
-        raise ValueError(f"the test set has {size} characters; pass it in parts of {8 * max_words} at most")
-    return Index([(r["item_id"], r["text"]) for r in items.orderBy("item_id", "text").collect()])
+    parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // most
+    found = []
+    for i in range(parts):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i).orderBy("item_id", "text")
+        index = spark.sparkContext.broadcast(Index([(r["item_id"], r["text"]) for r in part.collect()]))
+        found.append(lambda text, index=index: index.value.matches(text))
+    return found
 
 
-def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, most: int = MAX_INDEX_CHARACTERS) -> DataFrame:
     """``doc_id, item_id, overlap, answer_overlap``: one row per document and test item it contains.
 
     Documents without a test item have no row. Null and blank texts contain none. Repeated rows give
     repeated results; columns beside ``doc_id`` and ``text`` are not read.
     """
-    ship_package(spark)
-    index = spark.sparkContext.broadcast(build_index(benchmark))
     kind = "array<struct<item_id:long,overlap:double,answer_overlap:double>>"
-    found = per_text(lambda t: index.value.matches(t), kind)
-    return docs.select("doc_id", F.explode(found("text")).alias("m")).select("doc_id", "m.*")
+    found = F.concat(*[per_text(f, kind)("text") for f in matchers(benchmark, most)])
+    return docs.select("doc_id", F.explode(found).alias("m")).select("doc_id", "m.*")
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, most: int = MAX_INDEX_CHARACTERS) -> DataFrame:
     """The rows of ``docs`` that contain no test item, all columns as they were."""
-    ship_package(spark)
-    index = spark.sparkContext.broadcast(build_index(benchmark))
-    return docs.filter(~per_text(lambda t: bool(index.value.matches(t)), "boolean")("text"))
+    for matches in matchers(benchmark, most):
+        docs = docs.filter(~per_text(lambda text, matches=matches: bool(matches(text)), "boolean")("text"))
+    return docs
