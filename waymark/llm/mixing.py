@@ -102,10 +102,9 @@ def source_cuts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return stage(spark, joined.select("t.*", "cuts"), "mix-cuts")
 
 
-def _copies(docs: DataFrame) -> Column:
+def _copies(docs: DataFrame, cuts: Column) -> Column:
     """How often the mix takes a document: once for each turn that reaches its place."""
-    cuts = F.coalesce(F.col("_cut.cuts"), F.array().cast("array<long>"))
-    return F.size(F.filter(cuts, lambda cut: place(docs) <= cut))
+    return F.size(F.filter(F.coalesce(cuts, F.array().cast("array<long>")), lambda cut: place(docs) <= cut))
 
 
 def mixture(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -116,15 +115,17 @@ def mixture(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Null sources form a source of their own. Repeated rows are taken together. The same rows give the same
     mix, whatever their order or partitions. Columns beside ``doc_id``, ``text`` and ``source`` are not read.
     """
-    cuts = source_cuts(spark, docs).select(F.struct("*").alias("_cut"))
-    joined = docs.join(cuts, docs["source"].eqNullSafe(F.col("_cut.source")))
-    out = joined.select("doc_id", word_count(docs["text"]).alias("size"), "_cut.source_size", "_cut.target", _copies(docs).alias("copies"))
+    cuts = source_cuts(spark, docs)
+    joined = docs.join(cuts, docs["source"].eqNullSafe(cuts["source"]))
+    size, copies = word_count(docs["text"]).alias("size"), _copies(docs, cuts["cuts"]).alias("copies")
+    out = joined.select(docs["doc_id"], size, cuts["source_size"], cuts["target"], copies)
     return out.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, all columns as they were."""
-    cuts = source_cuts(spark, docs).select(F.struct("*").alias("_cut"))
-    joined = docs.join(cuts, docs["source"].eqNullSafe(F.col("_cut.source")))
-    repeated = joined.withColumn("_turn", F.explode(F.array_repeat(F.lit(1), _copies(docs))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    cuts = source_cuts(spark, docs)
+    joined = docs.join(cuts, docs["source"].eqNullSafe(cuts["source"]))
+    turn = "_".join(docs.columns)  # longer than every column's name, so it is none of them
+    turns = F.explode(F.array_repeat(F.lit(1), _copies(docs, cuts["cuts"]))).alias(turn)
+    return joined.select(*[docs[c] for c in docs.columns], turns).drop(turn)
