@@ -57,9 +57,8 @@ def activity_counts(labels: DataFrame) -> DataFrame:
 def activity_crosstab(labels: DataFrame, pairs=CROSSTAB_PAIRS) -> DataFrame:
     """Zero-filled distinct-file counts for each pair of labels; rows with a null label are left out.
 
-    Each pair's value domains are label vocabularies (small); their product
-    is built by exploding one domain gathered into an array rather than by a
-    join of the two.
+    The result holds every value of one label beside every value of the other, so the two lists of distinct
+    values are crossed; no list is gathered into one row.
     """
     parts = []
     for a, b in pairs:
@@ -67,12 +66,7 @@ def activity_crosstab(labels: DataFrame, pairs=CROSSTAB_PAIRS) -> DataFrame:
             "fid", F.col(a).cast("string").alias("a"), F.col(b).cast("string").alias("b")
         )
         counts = rows.groupBy("a", "b").agg(F.count_distinct("fid").alias("files"))
-        b_domain = rows.agg(F.collect_set("b").alias("bs"))
-        grid = (
-            rows.select("a").distinct()
-            .crossJoin(F.broadcast(b_domain))
-            .select("a", F.explode("bs").alias("b"))
-        )
+        grid = rows.select("a").distinct().crossJoin(rows.select("b").distinct())
         filled = grid.join(counts, ["a", "b"], "left").select(
             F.lit(f"{a} × {b}").alias("pair"), "a", "b", F.coalesce(F.col("files"), F.lit(0)).alias("files")
         )

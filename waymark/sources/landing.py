@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -95,18 +96,21 @@ def unpack_one(path: str, ext, content: bytes):
     return inner, _ext_of(inner), "ok", hashlib.sha256(payload).hexdigest(), payload
 
 
-def _unpack_batches(batches):
+def _unpack_batches(batches, keep: bool):
     for pdf in batches:
         rows = [unpack_one(p, e, bytes(c) if c is not None else b"") for p, e, c in zip(pdf["file"], pdf["ext"], pdf["content"])]
         out = pd.DataFrame(rows, columns=["inner_name", "filetype", "status", "content_hash", "payload"])
         out.insert(0, "file", pdf["file"].values)
+        if not keep:
+            out["payload"] = None
         yield out
 
 
-def unpack(landing: DataFrame) -> DataFrame:
+def unpack(landing: DataFrame, keep: bool = True) -> DataFrame:
     """One row per upload: ``file, inner_name, filetype, status, content_hash, payload``.
 
-    ``payload`` is the decompressed bytes when ``status`` is ``ok``.
+    ``payload`` is the decompressed bytes when ``status`` is ``ok``. Without ``keep`` those of archives are
+    null, so that Python tasks return their hash alone.
     """
     ship_package(landing.sparkSession)
     src = landing.select(F.col("path").alias("file"), file_ext("path").alias("ext"), "length", "content")
@@ -119,13 +123,15 @@ def unpack(landing: DataFrame) -> DataFrame:
         F.when(F.col("length") > 0, F.sha2("content", 256)).alias("content_hash"),
         F.when(F.col("length") > 0, F.col("content")).alias("payload"),
     )
-    archives = src.filter(is_archive).select("file", "ext", "content").mapInPandas(_unpack_batches, UNPACKED_SCHEMA)
+    archives = src.filter(is_archive).select("file", "ext", "content").mapInPandas(
+        partial(_unpack_batches, keep=keep), UNPACKED_SCHEMA
+    )
     return plain.unionByName(archives)
 
 
 def unpack_archives(landing: DataFrame) -> DataFrame:
     """The unpack result without payload bytes."""
-    return unpack(landing).drop("payload")
+    return unpack(landing, keep=False).drop("payload")
 
 
 def payloads(landing: DataFrame, filetype: str, unpacked: DataFrame | None = None) -> DataFrame:
