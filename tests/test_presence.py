@@ -70,3 +70,11 @@ def test_only_stale_layers_are_written(spark, sf0001, tmp_path):
     assert {r.layer: r.rows for r in gone.collect()} == {"ALL": cells.filter("layer = 'ALL' AND Resolution = 1000").count(), "Other": 0}
     touched = {f for f in files() if files()[f] != before.get(f)} | (before.keys() - files().keys())
     assert touched and all("/static/" in f and f.split("Resolution=")[1].startswith("1000/") and "layer=Train" not in f for f in touched)
+
+
+def test_samples_are_shuffled_before_they_are_fanned_out(spark, capsys):
+    gp = spark.range(3).selectExpr("timestamp_seconds(id * 90000) AS time", "id * 1e5 AS X", "id * 1e5 AS Y", "'GPX repo' AS dataset", "'running' AS Sport")
+    for bins in (grid.spacetime_bins(gp), grid.temporal_grid(grid.daily_bins(gp))):
+        bins.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")

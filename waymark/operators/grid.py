@@ -2,9 +2,9 @@
 
 The pipeline is ``grid_points`` -> ``spacetime_bins`` -> ``static_grid`` or
 ``temporal_grid`` -> ``grid_layers``. Each resolution is a literal struct in an
-exploded array, so one scan of the samples feeds every resolution; the bins are
-deduplicated with a hash aggregate whose partial (map-side) step absorbs hot
-cells before the shuffle.
+exploded array, so one scan of the samples feeds every resolution. Time buckets
+never reach over midnight (UTC), so samples are shuffled once by day and only
+then fanned out: equal bins meet without a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -90,9 +90,20 @@ def binned_points(gp: DataFrame, resolutions=ALL_RESOLUTIONS, carry=()) -> DataF
     )
 
 
+def binned_by_day(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
+    """``binned_points`` with their UTC ``day``, all rows of a day in one partition."""
+    days = gp.withColumn("day", F.floor(F.unix_seconds("time") / 86400)).repartition("day")
+    return binned_points(days, resolutions, carry=("day",))
+
+
+def daily_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
+    """``spacetime_bins`` with their ``day``; grouping by it too needs no shuffle."""
+    return binned_by_day(gp, resolutions).dropDuplicates([*BIN_KEYS, "day"])
+
+
 def spacetime_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
     """Distinct ``(Resolution, dataset, X, Y, time, Sport)`` bins; nulls are values of their own."""
-    return binned_points(gp, resolutions).dropDuplicates(BIN_KEYS)
+    return daily_bins(gp, resolutions).drop("day")
 
 
 def static_grid(bins: DataFrame) -> DataFrame:
@@ -105,8 +116,9 @@ def static_grid(bins: DataFrame) -> DataFrame:
 
 
 def temporal_grid(bins: DataFrame) -> DataFrame:
-    """Per cell, dataset and time bucket: number of distinct sports (null is one)."""
-    return bins.groupBy("Resolution", "X", "Y", "dataset", "time").agg(F.count(F.lit(1)).alias("N"))
+    """Per cell, dataset and time bucket: number of distinct sports (null is one). A ``day`` of the bins stays."""
+    day = [c for c in bins.columns if c == "day"]
+    return bins.groupBy("Resolution", "X", "Y", "dataset", "time", *day).agg(F.count(F.lit(1)).alias("N"))
 
 
 def layer_of(dataset) -> F.Column:
@@ -127,7 +139,7 @@ def static_presence(gp: DataFrame, resolutions=STATIC_RESOLUTIONS) -> DataFrame:
 
 def temporal_presence(gp: DataFrame, resolutions=TEMPORAL_RESOLUTIONS) -> DataFrame:
     """The layered temporal grid: ``layer, Resolution, X, Y, dataset, time, N``."""
-    g = grid_layers(temporal_grid(spacetime_bins(gp, resolutions)))
+    g = grid_layers(temporal_grid(daily_bins(gp, resolutions)))
     return g.select("layer", "Resolution", "X", "Y", "dataset", "time", "N")
 
 
@@ -137,10 +149,10 @@ def grid_summary(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
     One pass: bins are counted with the number of points in each, so the
     point total is the sum of those counts at any resolution. Distinct cells
     and cell-times come from successive aggregations (bin, then cell-time,
-    then cell), so each shuffle carries already-reduced rows.
+    then cell). The first two stay within a day, so only cells are shuffled.
     """
-    bins = binned_points(gp, resolutions).groupBy(*BIN_KEYS).agg(F.count(F.lit(1)).alias("np"))
-    cell_times = bins.groupBy("Resolution", "X", "Y", "time").agg(
+    bins = binned_by_day(gp, resolutions).groupBy(*BIN_KEYS, "day").agg(F.count(F.lit(1)).alias("np"))
+    cell_times = bins.groupBy("Resolution", "X", "Y", "time", "day").agg(
         F.count(F.lit(1)).alias("nb"), F.sum("np").alias("np")
     )
     cells = cell_times.groupBy("Resolution", "X", "Y").agg(
