@@ -49,3 +49,9 @@ def test_updates_equal_a_rebuild(spark, data_root, tmp_path, monkeypatch):
     assert all(files_of(folder, a) == before[a] for a in set(areas) - changed)
 
     assert gridstore.update_grid(spark, folder, second, st.files, st.ignore).count() == 0
+
+
+def test_a_grid_folder_holds_no_bins(spark, data_root, tmp_path):
+    st = Store(prepare(spark), os.path.join(data_root, "sf0.001"))
+    gridstore.update_grid(spark, str(tmp_path), st.points, st.files, st.ignore)
+    assert {d for d in os.listdir(tmp_path) if os.listdir(tmp_path / d)} <= {f"presence_{n}.parquet" for n in ("grid", "files", "grid_parts")}
