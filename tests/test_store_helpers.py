@@ -61,3 +61,16 @@ def test_append_evolving_casts_shared_columns_and_adds_new(spark, tmp_path):
     rows = {r.fid: r for r in table.collect()}
     assert rows[2].HR == 130.0 and rows[2].GRIT == 5.0
     assert rows[1].GRIT is None and rows[1].year == 2020
+
+
+def test_partitions_are_written_without_a_sort(spark, tmp_path):
+    from waymark.sinks import store as sink
+
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    with sink.partition_writes(spark, partitionOverwriteMode="dynamic"):
+        assert int(spark.conf.get(key)) > 30
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+        spark.range(300).selectExpr("id", "id % 100 AS year").write.partitionBy("year").parquet(str(tmp_path / "t"))
+    assert spark.conf.get(key) == before
+    assert spark.read.parquet(str(tmp_path / "t")).groupBy("year").count().filter("count = 3").count() == 100
