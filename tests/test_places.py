@@ -99,3 +99,20 @@ def test_gpx_writer_keeps_sub_second_times(spark, tmp_path):
         "pathGlobFilter", "part-*").load(out).select(F.col("path").alias("file"), F.col("content").alias("payload"))
     back = sorted((r.time, r.X_LON, r.Y_LAT, r.ALT) for r in xmltracks.read_gpx(docs).collect())
     assert back == sorted((r.time, r.X_LON, r.Y_LAT, r.ALT) for r in pts.collect())
+
+
+def test_samples_become_gpx_text_after_sorting(spark):
+    from waymark.sinks.gpx import gpx_lines
+
+    pts = spark.sql("SELECT 5L AS fid, timestamp_seconds(60 - id) AS time, 1.0D AS X_LON, 2.0D AS Y_LAT, CAST(NULL AS DOUBLE) AS ALT FROM range(2)")
+    lines = gpx_lines(pts)
+    values = [r.value for r in lines.collect()]
+    assert lines.columns == ["fid", "value"]
+    assert "<name>5</name>" in values[0] and "00:00:59Z" in values[1] and "00:01:00Z" in values[2] and values[3].endswith("</gpx>")
+
+
+def test_samples_of_a_long_file_are_spread_over_tasks(spark, sf0001):
+    from waymark.sources.store import Store
+
+    plan = places.waypoint_track_points(Store(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(fid#" in plan and ", time#" in plan.split("hashpartitioning(fid#", 1)[1].split(")", 1)[0]

@@ -63,7 +63,8 @@ def waypoint_track_points(st: Store) -> DataFrame:
     """Distinct located samples of every file passing near a waypoint."""
     fids = spatial.tracks_near_waypoints(st.points, st.waypoints).select("fid").distinct()
     located = st.points.filter(F.col("X_LON").isNotNull() & F.col("Y_LAT").isNotNull())
-    return located.join(fids, "fid", "left_semi").distinct()
+    # File ids are few, so samples are not shuffled for them; equal samples then meet by time, not in one task for a whole file.
+    return located.join(F.broadcast(fids), "fid", "left_semi").repartition("fid", "time").distinct()
 
 
 def export_waypoint_tracks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """GPX 1.1 track documents, one per file, written by the executors.
 
 Each document is a set of text lines: a header, one ``trkpt`` line per point
-and a footer. Lines are shuffled by ``fid``, sorted by (fid, line kind, time,
+and a footer. Points are shuffled by ``fid``, sorted by (fid, line kind, time,
 lon, lat) inside each task and written with ``partitionBy("fid")``, so every
 file's document is one part file under ``fid=<n>/`` with its points in order.
-Sorting spills to disk, so a long track is streamed rather than collected.
+Sorting spills to disk, so a long track is streamed rather than collected, and
+a point becomes text only after it, when it is written.
 """
 
 from __future__ import annotations
@@ -35,24 +36,15 @@ def point_line() -> F.Column:
 
 
 def gpx_lines(points: DataFrame) -> DataFrame:
-    """``fid, kind, time, X_LON, Y_LAT, value``: header (kind 0), point lines (1) and footer (2)."""
-    pts = points.select("fid", F.lit(1).alias("kind"), "time", "X_LON", "Y_LAT", point_line().alias("value"))
-    fids = points.select("fid").distinct()
-    null_cols = [F.lit(None).cast("timestamp").alias("time"), F.lit(None).cast("double").alias("X_LON"),
-                 F.lit(None).cast("double").alias("Y_LAT")]
-    head = fids.select("fid", F.lit(0).alias("kind"), *null_cols, F.format_string(GPX_HEADER, F.col("fid")).alias("value"))
-    foot = fids.select("fid", F.lit(2).alias("kind"), *null_cols, F.lit(GPX_FOOTER).alias("value"))
-    return head.unionByName(pts).unionByName(foot)
+    """``fid, value``: the lines of each document in order, all in one partition."""
+    place = ["time", "X_LON", "Y_LAT"]
+    pts = points.select("fid", F.lit(1).alias("kind"), *place, "ALT")
+    ends = points.select("fid").distinct().withColumn("kind", F.explode(F.array(F.lit(0), F.lit(2))))
+    rows = pts.unionByName(ends, allowMissingColumns=True).repartition("fid").sortWithinPartitions("fid", "kind", *place)
+    head = F.format_string(GPX_HEADER, F.col("fid"))
+    return rows.select("fid", F.when(F.col("kind") == 0, head).when(F.col("kind") == 1, point_line()).otherwise(GPX_FOOTER).alias("value"))
 
 
 def write_gpx(points: DataFrame, out_dir: str) -> None:
     """Write one GPX document per fid of ``points`` (``fid, time, X_LON, Y_LAT, ALT``) under ``out_dir``."""
-    (
-        gpx_lines(points)
-        .repartition("fid")
-        .sortWithinPartitions("fid", "kind", "time", "X_LON", "Y_LAT")
-        .select("fid", "value")
-        .write.mode("overwrite")
-        .partitionBy("fid")
-        .text(out_dir)
-    )
+    gpx_lines(points).write.mode("overwrite").partitionBy("fid").text(out_dir)
