@@ -74,3 +74,16 @@ def test_partitions_are_written_without_a_sort(spark, tmp_path):
         spark.range(300).selectExpr("id", "id % 100 AS year").write.partitionBy("year").parquet(str(tmp_path / "t"))
     assert spark.conf.get(key) == before
     assert spark.read.parquet(str(tmp_path / "t")).groupBy("year").count().filter("count = 3").count() == 100
+
+
+def test_tasks_after_a_shuffle_stay_small(spark):
+    from waymark.session import prepare
+
+    key = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(key)
+    prepare(spark).conf.set(key, "false")
+    try:
+        rows = spark.range(3_000_000).selectExpr("id", "rand(1) AS x").repartition("id")  # about 15 MB
+        assert rows.selectExpr("spark_partition_id() AS p").distinct().count() > 4
+    finally:
+        spark.conf.set(key, before)
