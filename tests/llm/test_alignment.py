@@ -99,6 +99,26 @@ def test_wide_groups_count_each_link(files, monkeypatch):
         assert one.tolist() == other.tolist()
 
 
+def test_remembered_words_take_bounded_memory(files, monkeypatch):
+    """Distinct words never stop coming and can be long; frequent ones stay known."""
+    monkeypatch.setattr(alignment, "KNOWN_BYTES", 200_000, raising=False)
+    rng = random.Random(6)
+    bounded = alignment.Aligner(*files)
+    for _ in range(12):
+        texts = ["often seen " + " ".join("".join(rng.choices("abcdeé", k=400)) for _ in range(5)) for _ in range(10)]  # made-up words
+        found = bounded.encode(texts)
+        assert sum(len(w) + len(ids) for w, ids in bounded.known.items()) < 400_000
+        assert "often" in bounded.known
+        assert [x.tolist() for x in found] == [x.tolist() for x in fresh(bounded).encode(texts)]
+
+
+def fresh(aligner):
+    """The same tokenizers without remembered words."""
+    other = object.__new__(alignment.Aligner)
+    other.__dict__ = aligner.__dict__ | {"known": {}, "held": 0}
+    return other
+
+
 def test_no_documents(spark, files):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.alignment_digest(spark, empty, *files).count() == 0
