@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from waymark.operators import grid
 from waymark.plans import presence
+from waymark.sinks import layers
 
 
 @pytest.mark.parametrize(
@@ -78,3 +79,12 @@ def test_samples_are_shuffled_before_they_are_fanned_out(spark, capsys):
         bins.explain()
         plan = capsys.readouterr().out
         assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+def test_layer_points_are_written_out_after_the_shuffle(spark, capsys):
+    g = spark.createDataFrame([("ALL", 10, 5.0, -15.0), ("ALL", 25, 12.5, 1e7 + 12.5)], "layer string, Resolution int, X double, Y double")
+    rows = layers.layer_rows(g, "layer", "Resolution")
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("POINT (") < plan.index("Exchange") and "POINT (" not in plan[plan.index("Exchange"):]
+    assert {r.geometry for r in rows.collect()} == {"POINT (5.000 -15.000)", "POINT (12.500 10000012.500)"}

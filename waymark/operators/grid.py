@@ -131,15 +131,25 @@ def grid_layers(grid: DataFrame) -> DataFrame:
     return grid.withColumn("layer", F.explode(F.array(F.lit("ALL"), layer_of("dataset"))))
 
 
+def static_cells(gp: DataFrame, resolutions=STATIC_RESOLUTIONS) -> DataFrame:
+    """The static grid before it is copied into layers."""
+    return static_grid(spacetime_bins(gp, resolutions))
+
+
+def temporal_cells(gp: DataFrame, resolutions=TEMPORAL_RESOLUTIONS) -> DataFrame:
+    """The temporal grid before it is copied into layers."""
+    return temporal_grid(daily_bins(gp, resolutions)).drop("day")
+
+
 def static_presence(gp: DataFrame, resolutions=STATIC_RESOLUTIONS) -> DataFrame:
     """The layered static grid: ``layer, Resolution, X, Y, dataset, N, First_time, Last_time``."""
-    g = grid_layers(static_grid(spacetime_bins(gp, resolutions)))
+    g = grid_layers(static_cells(gp, resolutions))
     return g.select("layer", "Resolution", "X", "Y", "dataset", "N", "First_time", "Last_time")
 
 
 def temporal_presence(gp: DataFrame, resolutions=TEMPORAL_RESOLUTIONS) -> DataFrame:
     """The layered temporal grid: ``layer, Resolution, X, Y, dataset, time, N``."""
-    g = grid_layers(temporal_grid(daily_bins(gp, resolutions)))
+    g = grid_layers(temporal_cells(gp, resolutions))
     return g.select("layer", "Resolution", "X", "Y", "dataset", "time", "N")
 
 
