@@ -90,15 +90,19 @@ def binned_points(gp: DataFrame, resolutions=ALL_RESOLUTIONS, carry=()) -> DataF
     )
 
 
-def binned_by_day(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
-    """``binned_points`` with their UTC ``day``, all rows of a day in one partition."""
-    days = gp.withColumn("day", F.floor(F.unix_seconds("time") / 86400)).repartition("day")
+def binned_by_day(gp: DataFrame, resolutions=ALL_RESOLUTIONS, in_order: bool = False) -> DataFrame:
+    """``binned_points`` with their UTC ``day``, all rows of a day in one partition.
+
+    With ``in_order`` a partition holds days that follow each other.
+    """
+    days = gp.withColumn("day", F.floor(F.unix_seconds("time") / 86400))
+    days = days.repartitionByRange("day") if in_order else days.repartition("day")
     return binned_points(days, resolutions, carry=("day",))
 
 
-def daily_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
+def daily_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS, in_order: bool = False) -> DataFrame:
     """``spacetime_bins`` with their ``day``; grouping by it too needs no shuffle."""
-    return binned_by_day(gp, resolutions).dropDuplicates([*BIN_KEYS, "day"])
+    return binned_by_day(gp, resolutions, in_order).dropDuplicates([*BIN_KEYS, "day"])
 
 
 def spacetime_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
@@ -106,9 +110,9 @@ def spacetime_bins(gp: DataFrame, resolutions=ALL_RESOLUTIONS) -> DataFrame:
     return daily_bins(gp, resolutions).drop("day")
 
 
-def static_grid(bins: DataFrame) -> DataFrame:
-    """Per cell and dataset: number of bins, first and last time bucket."""
-    return bins.groupBy("Resolution", "X", "Y", "dataset").agg(
+def static_grid(bins: DataFrame, *more: str) -> DataFrame:
+    """Per cell and dataset, and columns named in ``more``: number of bins, first and last time bucket."""
+    return bins.groupBy("Resolution", "X", "Y", "dataset", *more).agg(
         F.count(F.lit(1)).alias("N"),
         F.max("time").alias("Last_time"),
         F.min("time").alias("First_time"),
